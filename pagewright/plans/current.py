@@ -24,16 +24,35 @@ def current_view(spark: SparkSession, root: str) -> DataFrame:
     return cur.current_view(landing_table(spark, root))
 
 
+CURRENT_VIEW_SQL = """
+select * exclude (rn) from (
+  select *, row_number() over (
+    partition by id, threads_id
+    order by updatedOn desc nulls last, _ingested_at desc nulls last, _request_id desc, _page_no desc) as rn
+  from landing) where rn = 1
+"""
+
+
 def current_winners_by_request(spark: SparkSession, root: str) -> DataFrame:
     """Current rows each fetch request supplied."""
     return cur.winners_by(current_view(spark, root), "_request_id")
 
 
+CURRENT_WINNERS_BY_REQUEST_SQL = f"""
+select _request_id, count(*) as won from ({CURRENT_VIEW_SQL}) group by 1
+"""
+
+
 def current_rows_by_seller(spark: SparkSession, root: str) -> DataFrame:
     """Current rows and distinct incidents per seller."""
     return cur.rows_by_seller(current_view(spark, root))
 
 
+CURRENT_ROWS_BY_SELLER_SQL = f"""
+select sellerId, count(*) as rows, count(distinct id) as incidents from ({CURRENT_VIEW_SQL}) group by 1
+"""
+
+
 def merge_current_table(spark: SparkSession, root: str, cutoff: dt.datetime = MERGE_CUTOFF) -> DataFrame:
     """Materialize the current table as of ``cutoff``, then merge the later batch into it.
 
