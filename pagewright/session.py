@@ -23,6 +23,7 @@ SESSION_CONF = {
     # Side effects (raw writes, upstream calls) must not run twice in parallel.
     "spark.speculation": "false",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
