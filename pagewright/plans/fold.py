@@ -11,3 +11,18 @@ from pagewright.sources.tables import read_table
 def fold_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Each page's current ledger row from its append-only events."""
     return fold.fold_ledger(read_table(spark, root, "page_events"))
+
+
+def fetch_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Upstream calls per minute against the paced ceiling."""
+    from pagewright.operators import rate
+    return rate.fetch_rate(read_table(spark, root, "page_events"))
+
+
+FETCH_RATE_SQL = """
+with c as (select distinct job_id, seq, ts from page_events where event = 'started'),
+w as (select to_timestamp(floor(epoch_us(ts) / 60000000) * 60) as window_start, count(*) as calls from c group by 1)
+select window_start, window_start + interval 60 second as window_end, calls, 180 as expected,
+       calls between 144 and 216 as within
+from w
+"""

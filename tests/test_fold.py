@@ -111,3 +111,10 @@ def test_fold_edge_cases(spark):
     assert got["paused_running"]["status"] == "pending" and got["paused_running"]["owner"] is None
     assert got["paused_running"]["updated_at"].replace(tzinfo=None) == at(2).replace(tzinfo=None)
     assert len(got["error_kept"]["last_error"]) == 4000 and got["error_kept"]["status"] == "pending"
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_fetch_rate_matches_sql(spark, request, which):
+    from tests.compare import assert_same
+    root = request.getfixturevalue(which)
+    assert_same(jobs.fetch_rate(spark, root), root, jobs.FETCH_RATE_SQL)
