@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over every core before CPU-heavy work when the input has fewer partitions.
+
+    Large stores already arrive in many partitions and pass through
+    untouched. A store held in a few big files (a handful of row groups of
+    large bodies) would otherwise be parsed by a handful of tasks. The spread
+    hashes on ``keys`` so a retried task sees the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagewright.functions.partitioning import spread
 from pagewright.operators.raw import body_text, of_source, uri_part
 from pagewright.sources.spec import CASEBOOK, SourceSpec
 
@@ -60,7 +61,7 @@ def parse_pages(raw_pages: DataFrame, spec: SourceSpec = CASEBOOK) -> DataFrame:
     (null for a loadable page; otherwise the first of ``invalid_utf8``,
     ``malformed_json``, ``bad_row``).
     """
-    pages = of_source(raw_pages, spec.name)
+    pages = spread(of_source(raw_pages, spec.name), "raw_uri")
     text = body_text(F.col("body"))
     as_object = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
     records = F.from_json(text, _records_schema(spec))[spec.array_field]
@@ -96,10 +97,38 @@ def landing_rows(parsed: DataFrame, ingested_at: dt.datetime | Column, spec: Sou
                        at.alias("_ingested_at"))
 
 
+def replay_outcomes(parsed: DataFrame, ingested_at: dt.datetime | Column, spec: SourceSpec = CASEBOOK) -> DataFrame:
+    """Landing rows and quarantined pages from one pass over the parsed pages.
+
+    A loadable page gives one row per record with ``outcome = 'loaded'``; a
+    rejected page gives one row with its ``reason`` and
+    ``outcome = 'quarantined'``. Writing this partitioned by ``outcome``
+    stores both results from a single parse.
+    """
+    at = ingested_at if isinstance(ingested_at, Column) else F.lit(ingested_at).cast("timestamp")
+    rows = parsed.select("raw_uri", "reason",
+                         F.explode_outer(F.when(F.col("reason").isNull(), F.col("records"))).alias("e"))
+    rows = rows.filter(F.col("reason").isNotNull() | F.col("e").isNotNull())
+    uri = F.col("raw_uri")
+    data = [conform(F.col("e")[f.key], f.dtype).alias(f.landing) for f in spec.fields]
+    return rows.select(*data,
+                       uri_part(uri, 3).alias("_request_id"),
+                       uri_part(uri, 4).cast("bigint").alias("_page_no"),
+                       uri.alias("_raw_uri"),
+                       at.alias("_ingested_at"),
+                       "reason",
+                       F.when(F.col("reason").isNull(), "loaded").otherwise("quarantined").alias("outcome"))
+
+
 def unknown_fields(raw_pages: DataFrame, spec: SourceSpec = CASEBOOK) -> DataFrame:
-    """Record keys outside the landing schema, with how many pages and records carry each."""
-    parsed = parse_pages(raw_pages, spec).filter(
-        F.col("reason").isNull() | (F.col("reason") == BAD_ROW))
+    """Record keys outside the landing schema, with how many pages and records carry each.
+
+    Only pages that are valid UTF-8 JSON count; the per-record type checks
+    of a full parse are not needed to list keys.
+    """
+    pages = spread(of_source(raw_pages, spec.name), "raw_uri")
+    records = F.from_json(body_text(F.col("body")), _records_schema(spec))[spec.array_field]
+    parsed = pages.select("raw_uri", records.alias("records"))
     known = F.array(*[F.lit(k) for k in spec.export_keys])
     keys = (parsed.select("raw_uri", F.explode("records").alias("e"))
             .select("raw_uri", F.explode(F.array_except(F.map_keys("e"), known)).alias("field")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagewright.operators import records as rec
 from pagewright.session import new_work_dir
@@ -17,16 +19,17 @@ REPLAY_INGESTED_AT = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
 def replay_pages(raw_pages: DataFrame, out_dir: str, ingested_at: dt.datetime) -> DataFrame:
     """Parse stored pages once, quarantine the rejected ones, append the rest to landing.
 
-    The parsed pages are staged in ``out_dir`` first, so the quarantine list
-    and the landing append read the same parse and a failure in one does not
-    repeat the other. Returns the appended landing rows.
+    One parse, one write: loaded records and quarantined pages land in the
+    ``outcome=loaded`` and ``outcome=quarantined`` partitions of one table,
+    the loaded ones further partitioned by ingest day. Returns the landing
+    rows.
     """
     spark = raw_pages.sparkSession
-    rec.parse_pages(raw_pages).drop("body").write.parquet(f"{out_dir}/parsed")
-    parsed = spark.read.parquet(f"{out_dir}/parsed")
-    rec.quarantine(parsed).write.mode("append").parquet(f"{out_dir}/quarantine")
-    rec.landing_rows(parsed, ingested_at).write.mode("append").parquet(f"{out_dir}/landing")
-    return spark.read.schema(CASEBOOK.landing_schema()).parquet(f"{out_dir}/landing")
+    outcomes = rec.replay_outcomes(rec.parse_pages(raw_pages), ingested_at)
+    (outcomes.withColumn("ingest_date", F.to_date("_ingested_at"))
+     .write.mode("overwrite").partitionBy("outcome", "ingest_date").parquet(f"{out_dir}/replay"))
+    schema = T.StructType(list(CASEBOOK.landing_schema().fields) + [T.StructField("reason", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{out_dir}/replay/outcome=loaded").select(*CASEBOOK.landing_columns)
 
 
 def replay_raw(spark: SparkSession, root: str, ingested_at: dt.datetime = REPLAY_INGESTED_AT) -> DataFrame:
