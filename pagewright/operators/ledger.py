@@ -23,15 +23,19 @@ def ts(value: dt.datetime) -> Column:
     return F.lit(value).cast("timestamp")
 
 
-def apply_controls(control: DataFrame) -> DataFrame:
+def apply_controls(control: DataFrame, commands: DataFrame | None = None) -> DataFrame:
     """Current pause flag per exact source name: the latest command wins.
 
-    ``max`` of ``struct(updated_at, paused)`` takes the latest instant, and
-    among commands sharing it ``true`` (a pause) ranks above ``false``. The
-    aggregate is partial on the map side, so a hot source costs nothing.
+    ``commands`` (new pause or resume commands) are applied on top of the
+    log. ``max`` of ``struct(updated_at, paused)`` takes the latest instant,
+    and among commands sharing it ``true`` (a pause) ranks above ``false``.
+    The aggregate is partial on the map side, so a hot source costs nothing.
     """
+    log = control.select("source", "paused", "updated_at")
+    if commands is not None:
+        log = log.unionByName(commands.select("source", "paused", "updated_at"))
     latest = F.max(F.struct("updated_at", "paused")).alias("m")
-    return (control.groupBy("source").agg(latest)
+    return (log.groupBy("source").agg(latest)
             .select("source", F.col("m.paused").alias("paused"), F.col("m.updated_at").alias("updated_at")))
 
 
