@@ -88,7 +88,7 @@ def verify_raw_against_manifest(raw_pages: DataFrame, manifest: DataFrame) -> Da
     problem = (F.when(F.col("__a_uri").isNull(), "missing_object")
                .when(F.col("__m_uri").isNull(), "missing_manifest")
                .when(F.col("actual_size") != F.col("manifest_size"), "size_mismatch")
-               .when(F.col("actual_sha256") != F.lower(F.col("manifest_sha256")), "hash_mismatch"))
+               .when(F.col("actual_sha256") != F.col("manifest_sha256"), "hash_mismatch"))
     return (both.select(F.coalesce("__a_uri", "__m_uri").alias("raw_uri"), problem.alias("problem"),
                         "actual_size", "actual_sha256", "manifest_size", "manifest_sha256")
             .filter(F.col("problem").isNotNull()))

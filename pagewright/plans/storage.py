@@ -63,7 +63,7 @@ j as (select coalesce(a.raw_uri, m.raw_uri) as raw_uri,
              case when a.raw_uri is null then 'missing_object'
                   when m.raw_uri is null then 'missing_manifest'
                   when a.actual_size <> m.byte_size then 'size_mismatch'
-                  when a.actual_sha256 <> lower(m.sha256) then 'hash_mismatch' end as problem,
+                  when a.actual_sha256 <> m.sha256 then 'hash_mismatch' end as problem,
              a.actual_size, a.actual_sha256, m.byte_size as manifest_size, m.sha256 as manifest_sha256
       from a full outer join m on a.raw_uri = m.raw_uri)
 select * from j where problem is not null

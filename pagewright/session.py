@@ -20,6 +20,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Raw bodies can be large: bound each Arrow batch sent to Python by bytes too.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     # Side effects (raw writes, upstream calls) must not run twice in parallel.
     "spark.speculation": "false",
     "spark.ui.enabled": "false",
@@ -65,6 +67,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def read_if_exists(spark: SparkSession, path: str):
+    """A Parquet table, or None when nothing has been written at ``path`` yet."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     path = f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pagewright.operators.ledger import runnable_pages
 from pagewright.plans.ingest import ingest_run, landing_reader
-from pagewright.session import new_work_dir
+from pagewright.session import new_work_dir, read_if_exists
 from pagewright.sources.spec import CASEBOOK
 from pagewright.sources.tables import read_table
 from pagewright.streaming.common import read_stream, run_until_drained
@@ -27,12 +27,10 @@ def ingest_batch(root: str, out_dir: str):
         spark = batch.sparkSession
         pages = runnable_pages(batch, read_table(spark, root, "source_control")).filter(
             F.col("source") == CASEBOOK.name)
-        try:
-            done = spark.read.parquet(f"{out_dir}/done").filter(F.col("run") != f"b{batch_id:010d}")
-            pages = pages.join(done.select("job_id"), "job_id", "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
+        done = read_if_exists(spark, f"{out_dir}/done")
+        if done is not None:
+            earlier = done.filter(F.col("run") != f"b{batch_id:010d}").select("job_id")
+            pages = pages.join(earlier, "job_id", "left_anti")
         if pages.isEmpty():
             return
         ingest_run(pages, read_table(spark, root, "incident"), read_table(spark, root, "thread"),

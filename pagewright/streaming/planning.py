@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewright.plans.paging import PAGE_COLUMNS, plan_submissions
-from pagewright.session import new_work_dir
+from pagewright.session import new_work_dir, read_if_exists
 from pagewright.streaming.common import read_stream, run_until_drained
 
 
@@ -20,13 +20,10 @@ def plan_batch(out_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.dropDuplicates(["request_id"])
-        try:
-            seen = (spark.read.parquet(f"{out_dir}/resolved").filter(F.col("run") != str(batch_id))
-                    .select("request_id").distinct())
+        planned = read_if_exists(spark, f"{out_dir}/resolved")
+        if planned is not None:
+            seen = planned.filter(F.col("run") != str(batch_id)).select("request_id").distinct()
             fresh = fresh.join(seen, "request_id", "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
         plan_submissions(fresh, out_dir, run=str(batch_id))
 
     return run
