@@ -26,7 +26,7 @@ def ingest_batch(root: str, out_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pages = runnable_pages(batch, read_table(spark, root, "source_control")).filter(
-            F.col("source") == CASEBOOK.name)
+            F.col("source") == CASEBOOK.name).dropDuplicates(["job_id"])
         done = read_if_exists(spark, f"{out_dir}/done")
         if done is not None:
             earlier = done.filter(F.col("run") != f"b{batch_id:010d}").select("job_id")

@@ -87,3 +87,22 @@ def test_plan_stream_never_plans_twice(spark, sf_dir):
     ps.start_plan_stream(stream_files(spark, src, subs.schema), out)
     got = spark.read.parquet(f"{out}/pages").select(*PAGE_COLUMNS)
     same(got, pg.paginate(pg.resolve_requests(subs)).select(*PAGE_COLUMNS))
+
+
+def test_ingest_stream_equals_batch_and_skips_done(spark, sf_dir):
+    from pagewright.plans.ingest import ingest_pages, landing_reader
+    from pagewright.streaming import ingest as ist
+    ledger = spark.read.parquet(f"{sf_dir}/ledger.parquet")
+    # Every page arrives once, and the first pages arrive a second time in a later file.
+    src = split_into_files(ledger.unionByName(ledger.orderBy("job_id").limit(3)), 4, "created_at")
+    out = tempfile.mkdtemp(prefix="ingest-stream-")
+    ist.start_ingest_stream(stream_files(spark, src, ledger.schema), sf_dir, out)
+    got = landing_reader(spark, f"{out}/landing").drop("_ingested_at")
+    want = ingest_pages(spark, sf_dir).drop("_ingested_at")
+    same(got, want)
+    done = spark.read.parquet(f"{out}/done")
+    assert done.count() == done.select("job_id").distinct().count()
+    # A restart with nothing new fetches nothing more.
+    before = len(list(Path(out, "fetched").iterdir()))
+    ist.start_ingest_stream(stream_files(spark, src, ledger.schema), sf_dir, out)
+    assert len(list(Path(out, "fetched").iterdir())) == before
