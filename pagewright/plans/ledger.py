@@ -86,6 +86,38 @@ where l.status = 'in_progress' and l.lease_expires_at < TIMESTAMPTZ '2026-03-15
 """
 
 
+def lease_sweep_counts(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                       max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """One row: pages a lease sweep requeues, dead-letters, and requeues without a new dispatch."""
+    decisions = led.sweep_decisions(_t(spark, root, "ledger"), _t(spark, root, "dispatches"), as_of, max_attempts)
+    return led.sweep_counts(decisions)
+
+
+LEASE_SWEEP_COUNTS_SQL = f"""
+with d as ({RECOVER_EXPIRED_LEASES_SQL})
+select count(*) filter (where new_status = 'pending') as requeued,
+       count(*) filter (where new_status = 'dead') as dead_lettered,
+       count(*) filter (where requeue_dispatch = false) as redispatch_skipped
+from d
+"""
+
+
+def redispatch_pages(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                     max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Requeued pages that need a new dispatch: no todo or doing dispatch holds them."""
+    decisions = led.sweep_decisions(_t(spark, root, "ledger"), _t(spark, root, "dispatches"), as_of, max_attempts)
+    pages = _t(spark, root, "ledger").select("job_id", "request_id", "page_no")
+    return (decisions.filter(F.col("requeue_dispatch")).join(pages, "job_id")
+            .select("job_id", "source", "request_id", "page_no", "attempts"))
+
+
+REDISPATCH_PAGES_SQL = f"""
+with d as ({RECOVER_EXPIRED_LEASES_SQL})
+select d.job_id, d.source, l.request_id, l.page_no, d.attempts
+from d join ledger l using (job_id) where d.requeue_dispatch
+"""
+
+
 def sweep_to_fixpoint(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
                       max_attempts: int = MAX_ATTEMPTS, max_rounds: int = 100) -> DataFrame:
     """Sweep until a round changes nothing; report the final state of swept pages.

@@ -8,6 +8,8 @@ CASES = [
     (jobs.runnable_pages, jobs.RUNNABLE_PAGES_SQL),
     (jobs.recover_expired_leases, jobs.RECOVER_EXPIRED_LEASES_SQL),
     (jobs.sweep_to_fixpoint, jobs.SWEEP_TO_FIXPOINT_SQL),
+    (jobs.lease_sweep_counts, jobs.LEASE_SWEEP_COUNTS_SQL),
+    (jobs.redispatch_pages, jobs.REDISPATCH_PAGES_SQL),
     (jobs.request_counts, jobs.REQUEST_COUNTS_SQL),
     (jobs.status_counts, jobs.STATUS_COUNTS_SQL),
     (jobs.request_progress, jobs.REQUEST_PROGRESS_SQL),
