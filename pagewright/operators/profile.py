@@ -81,9 +81,9 @@ def top_parents_by_children(parents: DataFrame, children: DataFrame, k: int = 1,
 def missing_values(observed: DataFrame, column: str, expected) -> DataFrame:
     """Expected values that never occur in ``column`` (exact, case-sensitive)."""
     spark = observed.sparkSession
-    wanted = spark.createDataFrame([(v,) for v in expected], "value string")
+    wanted = spark.range(1).select(F.explode(F.array(*[F.lit(v) for v in expected])).alias("value")).distinct()
     seen = observed.filter(F.col(column).isin(*expected)).select(F.col(column).alias("value")).distinct()
-    return wanted.distinct().join(seen, "value", "left_anti")
+    return wanted.join(seen, "value", "left_anti")
 
 
 def first_keys(df: DataFrame, column: str = "id", n: int = 1000) -> DataFrame:

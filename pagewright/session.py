@@ -22,6 +22,10 @@ SESSION_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Raw bodies can be large: bound each Arrow batch sent to Python by bytes too.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    # Stream state (one best row per record key, seen event ids) grows with the
+    # key count; RocksDB keeps it off the JVM heap and checkpoints incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Side effects (raw writes, upstream calls) must not run twice in parallel.
     "spark.speculation": "false",
     "spark.ui.enabled": "false",
