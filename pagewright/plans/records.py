@@ -27,7 +27,7 @@ def replay_pages(raw_pages: DataFrame, out_dir: str, ingested_at: dt.datetime) -
     spark = raw_pages.sparkSession
     outcomes = rec.replay_outcomes(rec.parse_pages(raw_pages), ingested_at)
     (outcomes.withColumn("ingest_date", F.to_date("_ingested_at"))
-     .write.mode("overwrite").partitionBy("outcome", "ingest_date").parquet(f"{out_dir}/replay"))
+     .write.partitionBy("outcome", "ingest_date").parquet(f"{out_dir}/replay"))
     schema = T.StructType(list(CASEBOOK.landing_schema().fields) + [T.StructField("reason", T.StringType())])
     return spark.read.schema(schema).parquet(f"{out_dir}/replay/outcome=loaded").select(*CASEBOOK.landing_columns)
 

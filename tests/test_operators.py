@@ -18,6 +18,7 @@ LEDGER = ("job_id string, request_id string, source string, page_no int, page_pa
 
 
 def ledger_rows(spark, rows):
+    """Ledger rows made up for a test: defaults plus the given overrides."""
     base = dict(job_id=None, request_id="r", source="casebook", page_no=0, page_payload="{}", status="pending",
                 attempts=0, owner=None, lease_expires_at=None, raw_uri=None, raw_written_at=None,
                 loaded_at=None, record_count=None, last_error=None, created_at=AS_OF, updated_at=AS_OF)

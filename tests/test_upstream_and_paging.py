@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 import math
 
@@ -138,3 +139,38 @@ def test_export_pages_brute_force(spark, sf_dir):
         assert got_ids == sorted(got_ids)
         for e in doc["incidents"]:
             assert len(e) == 35
+
+
+def test_export_element_values(spark, sf_dir):
+    """Each exported record carries the upstream values under the export keys."""
+    con = duckdb.connect()
+    con.execute("set timezone='UTC'")
+    inc = {r[0]: r for r in con.execute(
+        f"select id, issue_parent_id, order_item_unit_id, updated_on, resolution_deadline_breach "
+        f"from '{sf_dir}/incident.parquet'").fetchall()}
+    thr = {r[0]: r for r in con.execute(
+        f"select thread_id, created_at, communication_id from '{sf_dir}/thread.parquet'").fetchall()}
+
+    def iso(t):
+        return None if t is None else t.astimezone(dt.timezone.utc).isoformat(timespec="microseconds")
+
+    checked = 0
+    for row in jobs.export_pages(spark, sf_dir).collect():
+        elements = json.loads(row["body"])["incidents"]
+        for i, e in enumerate(elements):
+            p = inc[e["id"]]
+            assert e["issue.parentResponse.id"] == p[1]
+            assert e["orderItemUnitId"] == (None if p[2] is None else int(p[2]))
+            assert e["updatedOn"] == iso(p[3])
+            assert e["resolutionDeadlineBreach"] == p[4]
+            assert "threads.id" in e and "subject" in e
+            if e["threads.id"] is not None:
+                t = thr[e["threads.id"]]
+                assert e["threads.createdAt"] == iso(t[1])
+                assert e["threads.communicationId"] == (None if t[2] is None else int(t[2]))
+            if i:
+                prev = elements[i - 1]
+                if prev["id"] == e["id"] and prev["threads.createdAt"] and e["threads.createdAt"]:
+                    assert (prev["threads.createdAt"], prev["threads.id"]) <= (e["threads.createdAt"], e["threads.id"])
+            checked += 1
+    assert checked > 0
