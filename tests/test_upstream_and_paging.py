@@ -174,3 +174,35 @@ def test_export_element_values(spark, sf_dir):
                     assert (prev["threads.createdAt"], prev["threads.id"]) <= (e["threads.createdAt"], e["threads.id"])
             checked += 1
     assert checked > 0
+
+
+def test_paginate_rows_from_first_keys(spark, sf_dir):
+    from pyspark.sql import functions as F
+    from pagewright.operators import paging as pg
+    keys = jobs.first_keys(spark, sf_dir).withColumn("request_id", F.lit("first-thousand"))
+    pages = sorted(pg.paginate_rows(keys).collect(), key=lambda r: r["page_no"])
+    assert [p["page_no"] for p in pages] == list(range(20))
+    assert all(p["n_keys"] == 50 for p in pages)
+    flat = [k for p in pages for k in p["keys"]]
+    assert flat == [r["key"] for r in sorted(keys.collect(), key=lambda r: r["pos"])]
+
+
+def test_second_source_needs_only_a_spec(spark, sf_dir):
+    """A made-up second source with its own array field and keys reuses the parser unchanged."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+    from pagewright.operators import records as rec
+    from pagewright.sources.spec import ExportField, SourceSpec
+    spec = SourceSpec(name="shipdesk", key_fields=("payment_ids",), parent_key_columns={"payment_ids": "id"},
+                      fields=(ExportField("key", "key", "parent", T.StringType()),
+                              ExportField("value", "value", "parent", T.LongType())),
+                      array_field="items", parent_id="key")
+    bodies = [b'{"items": [{"key": "SH1", "value": 5}, {"key": "SH2", "value": null}], "count": 2}',
+              b'{"items": [{"key": "SH3", "value": "many"}], "count": 1}']
+    raw_pages = spark.createDataFrame(
+        [(f"raw/source=shipdesk/dt=2026-01-01/request=r/page={i:05d}.json", bytearray(b)) for i, b in enumerate(bodies)],
+        "raw_uri string, body binary")
+    parsed = rec.parse_pages(raw_pages, spec)
+    assert sorted(r["reason"] or "ok" for r in parsed.collect()) == ["bad_row", "ok"]
+    rows = rec.landing_rows(parsed, F.lit(None).cast("timestamp"), spec).collect()
+    assert sorted((r["key"], r["value"]) for r in rows) == [("SH1", 5), ("SH2", None)]
