@@ -1,0 +1,67 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A key is hot when it has more rows than one task should handle
+(``min_rows``). Hot keys are found with a grouped count (partial on the map
+side) and a top-k of at most ``max_keys`` keys, so the list brought to the
+driver has a proven bound. Rows of hot keys are then spread over ``salts``
+buckets on the big side, by a hash of a column that is stable across task
+retries, and the matching rows of the other side are repeated once per
+bucket. Rows of other keys keep bucket 0 and join as usual.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MIN_ROWS = 2_000_000
+DEFAULT_SALTS = 32
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = DEFAULT_MIN_ROWS, max_keys: int = 64) -> list:
+    """Key values with more than ``min_rows`` rows, at most ``max_keys`` of them (the largest)."""
+    counts = df.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__n"))
+    top = counts.filter(F.col("__n") > min_rows).orderBy(F.col("__n").desc()).limit(max_keys)
+    return [r["__key"] for r in top.collect() if r["__key"] is not None]
+
+
+def _salt(is_hot: Column, stable: Column, salts: int) -> Column:
+    return F.when(is_hot, F.pmod(F.xxhash64(stable), F.lit(salts))).otherwise(F.lit(0))
+
+
+def skew_inner_join(left: DataFrame, left_key: str, right: DataFrame, right_key: str, hot: list,
+                    right_stable: str, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Inner equi-join ``left[left_key] == right[right_key]`` with the hot keys of ``right`` spread out.
+
+    Rows of ``right`` with a hot key go to one of ``salts`` buckets and the
+    matching ``left`` rows are repeated once per bucket. Without hot keys
+    this is a plain equi-join. ``right_stable`` is a column of ``right``
+    whose hash picks a row's bucket (a unique id), so a retried task puts
+    every row in the same bucket again.
+    """
+    if not hot:
+        return left.join(right, left[left_key] == right[right_key])
+    fan = F.when(F.col(left_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    lf = left.withColumn("__salt_l", F.explode(fan))
+    rt = right.withColumn("__salt_r", _salt(F.col(right_key).isin(hot), F.col(right_stable), salts))
+    cond = (lf[left_key] == rt[right_key]) & (lf["__salt_l"] == rt["__salt_r"])
+    return lf.join(rt, cond).drop("__salt_l", "__salt_r")
+
+
+def skew_left_join(parents: DataFrame, parent_key: str, children: DataFrame, child_key: str,
+                   child_stable: str, min_rows: int = DEFAULT_MIN_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Left outer join of parents to children that stays balanced for a parent with very many children.
+
+    Adaptive execution cannot split the child side of a left outer join, so
+    the join is written as a (salted) inner join for parents that have
+    children, plus the parents without any child, with null child columns.
+    """
+    hot = hot_keys(children, child_key, min_rows)
+    if not hot:
+        return parents.join(children, parents[parent_key] == children[child_key], "left")
+    matched = skew_inner_join(parents, parent_key, children, child_key, hot, child_stable, salts)
+    having = children.select(F.col(child_key).alias("__has")).distinct()
+    lonely = parents.join(having, parents[parent_key] == F.col("__has"), "left_anti")
+    for field in children.schema.fields:
+        lonely = lonely.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return matched.unionByName(lonely)

@@ -1,0 +1,37 @@
+"""Hot keys take the salted path and give exactly the plain join's rows."""
+
+import json
+
+from pyspark.sql import functions as F
+
+from pagewright.functions.skew import hot_keys
+from pagewright.operators import upstream as up
+
+
+def test_hot_keys_bounded(spark):
+    # Made-up keys: "hot" has 50 rows, the others one each.
+    df = spark.createDataFrame([("hot",)] * 50 + [(f"k{i}",) for i in range(20)], "k string")
+    assert hot_keys(df, "k", min_rows=10) == ["hot"]
+    assert hot_keys(df, "k", min_rows=10, max_keys=0) == []
+
+
+def test_salted_children_join_equals_plain(spark, sf_dir):
+    inc = spark.read.parquet(f"{sf_dir}/incident.parquet").select("id", "order_id")
+    thr = spark.read.parquet(f"{sf_dir}/thread.parquet").select("thread_id", "incident_id", "created_at")
+    plain = up.explode_children(inc, thr)
+    salted = up.explode_children(inc, thr, min_rows=3, salts=4)
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+    assert salted.filter(F.col("__c_thread_id").isNull()).count() > 0
+
+
+def test_salted_order_lookup_equals_plain(spark, sf_dir):
+    inc = spark.read.parquet(f"{sf_dir}/incident.parquet").select("id", "order_id")
+    hot_order = inc.groupBy("order_id").count().orderBy(F.col("count").desc()).first()["order_id"]
+    # A made-up page asking for the hottest order twice plus an unknown order.
+    pages = spark.createDataFrame(
+        [("job-1", "req", 0, json.dumps({"order_ids": [hot_order, hot_order, "OD-none"]}))],
+        "job_id string, request_id string, page_no int, page_payload string")
+    plain = up.lookup_by_keys(pages, inc)
+    salted = up.lookup_by_keys(pages, inc, min_rows=1, salts=4)
+    assert salted.count() == inc.filter(F.col("order_id") == hot_order).count()
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
