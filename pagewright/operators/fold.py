@@ -18,8 +18,10 @@ The rules are sequential, but only through a few facts that window functions
 give directly: the ``planned`` segment a row belongs to, the number of starts
 so far, the previous status event, and the first event that made the page
 done or dead. After that every column is "the last effective event of some
-kind", which one grouped aggregate computes. Rows are hash-partitioned by job
-once; the windows and the aggregate all reuse that partitioning.
+kind", which one grouped aggregate computes. Exact repeats are removed first
+with a partial (map-side) aggregate, so copies never cross the network; the
+distinct events are then hash-partitioned by job once, and the windows and
+the final aggregate all reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ def fold_ledger(events: DataFrame, max_attempts: int = 5, error_chars: int = 400
     running = by_job.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_job = Window.partitionBy("job_id")
 
-    rows = (events.repartition("job_id").dropDuplicates(["job_id", "seq"])
+    rows = (events.dropDuplicates(["job_id", "seq"]).repartition("job_id")
             .withColumn("seg", F.sum((ev == "planned").cast("int")).over(running)))
     by_seg = Window.partitionBy("job_id", "seg").orderBy("seq")
     seg_running = by_seg.rowsBetween(Window.unboundedPreceding, Window.currentRow)

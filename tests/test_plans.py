@@ -48,9 +48,12 @@ def test_current_view_limits_rows_before_the_shuffle(spark, sf_dir):
     assert p.count("Exchange (") == 1
 
 
-def test_fold_shuffles_once(spark, sf_dir):
+def test_fold_removes_copies_before_shuffling(spark, sf_dir):
     p = plan(fold_jobs.fold_ledger(spark, sf_dir))
-    assert p.count("Exchange (") == 1
+    assert p.count("Exchange (") == 2
+    physical = p.split("\n\n")[0]
+    # The deduplicating aggregate's partial step sits below (before) the first exchange.
+    assert physical.rfind("SortAggregate") > physical.rfind("Exchange")
 
 
 def test_column_pruning_reaches_the_scan(spark, sf_dir):
