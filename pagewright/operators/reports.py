@@ -129,7 +129,7 @@ def latest_request_owners(ledger: DataFrame) -> DataFrame:
     """Pages per owner for the newest request (greatest first created_at, then id)."""
     firsts = ledger.groupBy("request_id").agg(F.min("created_at").alias("first_at"))
     newest = firsts.orderBy(F.col("first_at").desc_nulls_last(), F.col("request_id").desc()).limit(1)
-    pages = ledger.join(newest.select("request_id"), "request_id", "left_semi")
+    pages = ledger.join(F.broadcast(newest.select("request_id")), "request_id", "left_semi")
     return pages.groupBy("request_id", "owner").agg(_count().alias("jobs"))
 
 
