@@ -75,8 +75,15 @@ def parse_pages(raw_pages: DataFrame, spec: SourceSpec = CASEBOOK) -> DataFrame:
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
-    """Rejected pages with the first reason found."""
-    return parsed.filter(F.col("reason").isNotNull()).select("raw_uri", "reason")
+    """Rejected pages with the first reason found.
+
+    The verdict is taken per object path through an aggregate (one row per
+    object) before filtering. A filter directly on ``reason`` would be pushed
+    below the repartition that spreads parsing over the cluster, and the
+    parse would then run twice, on the few input partitions.
+    """
+    verdicts = parsed.groupBy("raw_uri").agg(F.max("reason").alias("reason"))
+    return verdicts.filter(F.col("reason").isNotNull())
 
 
 def landing_rows(parsed: DataFrame, ingested_at: dt.datetime | Column, spec: SourceSpec = CASEBOOK) -> DataFrame:
