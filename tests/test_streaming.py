@@ -106,3 +106,16 @@ def test_ingest_stream_equals_batch_and_skips_done(spark, sf_dir):
     before = len(list(Path(out, "fetched").iterdir()))
     ist.start_ingest_stream(stream_files(spark, src, ledger.schema), sf_dir, out)
     assert len(list(Path(out, "fetched").iterdir())) == before
+
+
+def test_stream_reports_follow_the_batch_fold(spark, sf_dir):
+    import datetime as dt
+    from pagewright.operators.reports import unloaded
+    folded = fold_ledger(spark.read.parquet(f"{sf_dir}/page_events.parquet"))
+    counts = folded.groupBy("source", "status").agg(F.count(F.lit(1)).alias("pages"))
+    same(ls.status_counts_stream(spark, sf_dir), counts)
+    as_of = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
+    alerts = folded.filter(unloaded(as_of, 15)).select("job_id", "source", "raw_uri", "raw_written_at")
+    got = ls.unloaded_alerts_stream(spark, sf_dir)
+    same(got, alerts)
+    assert got.count() > 0
