@@ -33,4 +33,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return str(data_dir() / "odd")
+    path = data_dir() / "odd"
+    if not path.is_dir():
+        pytest.skip("no odd tables (nulls, repeated rows and keys) beside the scale folders")
+    return str(path)
