@@ -100,10 +100,42 @@ def apply_sweep(ledger: DataFrame, as_of: dt.datetime, max_attempts: int = 5) ->
     return ledger.withColumns({k: v for k, v in changes.items() if k in ledger.columns})
 
 
-def sweep_counts(decisions: DataFrame) -> DataFrame:
-    """One row: requeued, dead-lettered and redispatch-skipped page counts."""
-    return decisions.agg(
+def stale_workers(heartbeats: DataFrame, as_of: dt.datetime, live_seconds: int = 60) -> DataFrame:
+    """Workers whose last heartbeat is at least ``live_seconds`` old: the ones a sweep prunes."""
+    age = F.unix_micros(ts(as_of)) - F.unix_micros("last_heartbeat")
+    return heartbeats.filter(age >= live_seconds * 1_000_000).select("id")
+
+
+def stalled_dispatches(dispatches: DataFrame, heartbeats: DataFrame, as_of: dt.datetime,
+                       live_seconds: int = 60) -> DataFrame:
+    """``doing`` dispatches held by a stale worker: the sweep moves them back to ``todo``.
+
+    They are found before the stale workers are pruned, since pruning would
+    clear their worker id and hide them.
+    """
+    stale = stale_workers(heartbeats, as_of, live_seconds)
+    return (dispatches.filter(F.col("status") == "doing")
+            .join(stale, dispatches.worker_id == stale.id, "left_semi"))
+
+
+def sweep_counts(decisions: DataFrame, stalled: DataFrame | None = None,
+                 pruned: DataFrame | None = None) -> DataFrame:
+    """One row with the sweep's counters.
+
+    ``requeued``, ``dead_lettered`` and ``redispatch_skipped`` come from the
+    lease decisions; with the queue tables given, ``stalled_retried`` and
+    ``workers_pruned`` count the stalled dispatches and stale workers.
+    """
+    out = decisions.agg(
         F.count_if(F.col("new_status") == "pending").alias("requeued"),
         F.count_if(F.col("new_status") == "dead").alias("dead_lettered"),
         F.count_if(F.col("requeue_dispatch") == F.lit(False)).alias("redispatch_skipped"),
     )
+    if stalled is None or pruned is None:
+        return out
+    parts = [out, stalled.agg(F.count(F.lit(1)).alias("stalled_retried")),
+             pruned.agg(F.count(F.lit(1)).alias("workers_pruned"))]
+    stacked = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(
+        parts[2], allowMissingColumns=True)
+    names = ("stalled_retried", "workers_pruned", "requeued", "dead_lettered", "redispatch_skipped")
+    return stacked.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in names])

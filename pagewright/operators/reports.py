@@ -41,6 +41,13 @@ def status_counts(ledger: DataFrame, by=("source",)) -> DataFrame:
     return ledger.groupBy(*by, "status").agg(_count().alias("pages"))
 
 
+def status_count_maps(ledger: DataFrame) -> DataFrame:
+    """Nested form of the status counts: one row per source with a ``status -> pages`` map."""
+    counts = status_counts(ledger)
+    return counts.groupBy("source").agg(
+        F.map_from_entries(F.collect_list(F.struct("status", "pages"))).alias("counts"))
+
+
 def request_progress(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("request_id").agg(
         _count(_status("done")).alias("done"),

@@ -88,17 +88,28 @@ where l.status = 'in_progress' and l.lease_expires_at < TIMESTAMPTZ '2026-03-15
 
 def lease_sweep_counts(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
                        max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """One row: pages a lease sweep requeues, dead-letters, and requeues without a new dispatch."""
-    decisions = led.sweep_decisions(_t(spark, root, "ledger"), _t(spark, root, "dispatches"), as_of, max_attempts)
-    return led.sweep_counts(decisions)
+    """One row with a sweep's five counters.
+
+    Stalled dispatches retried (``doing`` with a stale worker), stale workers
+    pruned, pages requeued, pages dead-lettered, and requeued pages whose
+    redispatch is skipped because a live dispatch already holds them.
+    """
+    dispatches, heartbeats = _t(spark, root, "dispatches"), _t(spark, root, "heartbeats")
+    decisions = led.sweep_decisions(_t(spark, root, "ledger"), dispatches, as_of, max_attempts)
+    return led.sweep_counts(decisions, led.stalled_dispatches(dispatches, heartbeats, as_of),
+                            led.stale_workers(heartbeats, as_of))
 
 
 LEASE_SWEEP_COUNTS_SQL = f"""
-with d as ({RECOVER_EXPIRED_LEASES_SQL})
-select count(*) filter (where new_status = 'pending') as requeued,
-       count(*) filter (where new_status = 'dead') as dead_lettered,
-       count(*) filter (where requeue_dispatch = false) as redispatch_skipped
-from d
+with d as ({RECOVER_EXPIRED_LEASES_SQL}),
+stale as (select id from heartbeats
+          where epoch_us(TIMESTAMPTZ '2026-03-15 00:00:00+00') - epoch_us(last_heartbeat) >= 60000000)
+select (select count(*) from dispatches where status = 'doing' and worker_id in (select id from stale))
+         as stalled_retried,
+       (select count(*) from stale) as workers_pruned,
+       (select count(*) from d where new_status = 'pending') as requeued,
+       (select count(*) from d where new_status = 'dead') as dead_lettered,
+       (select count(*) from d where requeue_dispatch = false) as redispatch_skipped
 """
 
 

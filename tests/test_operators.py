@@ -114,3 +114,10 @@ def test_liveness_threshold_is_strict(spark):
                                "id long, last_heartbeat timestamp")
     states = {r["id"]: r["state"] for r in rep.worker_liveness(hb, AS_OF).collect()}
     assert states == {1: "stale", 2: "live"}
+
+
+def test_nested_status_counts(spark, sf_dir):
+    ledger = spark.read.parquet(f"{sf_dir}/ledger.parquet")
+    flat = {(r["source"], r["status"]): r["pages"] for r in rep.status_counts(ledger).collect()}
+    nested = {(r["source"], k): v for r in rep.status_count_maps(ledger).collect() for k, v in r["counts"].items()}
+    assert nested == flat
