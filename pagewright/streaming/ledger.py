@@ -24,9 +24,18 @@ from pagewright.session import new_work_dir
 from pagewright.streaming.common import read_stream, run_until_drained
 
 BUCKETS = 64
+AS_OF = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
+
 
+def refold_batch(out_dir: str, buckets: int = BUCKETS, alert_as_of: dt.datetime | None = None,
+                 alert_minutes: int = 15):
+    """The ``foreachBatch`` step: store the batch's events, refold the jobs it touched.
 
-def refold_batch(out_dir: str, buckets: int = BUCKETS):
+    With ``alert_as_of``, the batch also appends the unloaded-page alert
+    state of every job it refolded to ``alerts``: a job whose state turns
+    true has its alert raised in that batch, and cleared when a later batch
+    finds it loaded.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ev = batch.withColumn("bucket", F.pmod(F.xxhash64("job_id"), F.lit(buckets)))
@@ -43,15 +52,30 @@ def refold_batch(out_dir: str, buckets: int = BUCKETS):
                   .drop("batch", "bucket"))
         (fold_ledger(events).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(f"{out_dir}/folded/batch={batch_id}"))
+        if alert_as_of is not None:
+            folded = spark.read.parquet(f"{out_dir}/folded/batch={batch_id}")
+            (folded.select("job_id", "source", "raw_uri", "raw_written_at", "batch_id",
+                           F.coalesce(unloaded(alert_as_of, alert_minutes), F.lit(False)).alias("alerting"))
+             .write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}"))
 
     return run
 
 
-def start_fold_stream(events_stream: DataFrame, out_dir: str):
-    writer = events_stream.writeStream.foreachBatch(refold_batch(out_dir))
+def start_fold_stream(events_stream: DataFrame, out_dir: str, alert_as_of: dt.datetime | None = None,
+                      alert_minutes: int = 15):
+    writer = events_stream.writeStream.foreachBatch(refold_batch(out_dir, BUCKETS, alert_as_of, alert_minutes))
     return run_until_drained(writer, f"{out_dir}/checkpoint")
 
 
+def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Pages alerting now: the latest alert state of every job, where it is raised."""
+    log = spark.read.parquet(f"{out_dir}/alerts").drop("batch")
+    latest = F.max(F.struct("batch_id", "alerting", "source", "raw_uri", "raw_written_at")).alias("m")
+    return (log.groupBy("job_id").agg(latest).filter(F.col("m.alerting"))
+            .select("job_id", F.col("m.source").alias("source"), F.col("m.raw_uri").alias("raw_uri"),
+                    F.col("m.raw_written_at").alias("raw_written_at")))
+
+
 def read_folded(spark: SparkSession, out_dir: str) -> DataFrame:
     changes = spark.read.parquet(f"{out_dir}/folded").drop("batch")
     latest = F.max(F.struct("batch_id", *[F.col(c) for c in FOLDED_COLUMNS if c != "job_id"])).alias("m")
@@ -76,11 +100,13 @@ def status_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     return folded.groupBy("source", "status").agg(F.count(F.lit(1)).alias("pages"))
 
 
-AS_OF = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
-
-
 def unloaded_alerts_stream(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
                            minutes: int = 15) -> DataFrame:
-    """Pages stored but not loaded within the grace period, from the streamed ledger."""
-    folded = _folded_stream(spark, root, "unloaded_stream")
-    return folded.filter(unloaded(as_of, minutes)).select("job_id", "source", "raw_uri", "raw_written_at")
+    """Pages stored but not loaded within the grace period, raised from the streamed ledger.
+
+    The alert log keeps when each alert was raised or cleared; the result is
+    the alerts standing once the stream is drained.
+    """
+    out = new_work_dir(spark, "unloaded_stream")
+    start_fold_stream(read_stream(spark, root, "page_events"), out, as_of, minutes)
+    return read_alerts(spark, out)

@@ -119,3 +119,17 @@ def test_stream_reports_follow_the_batch_fold(spark, sf_dir):
     got = ls.unloaded_alerts_stream(spark, sf_dir)
     same(got, alerts)
     assert got.count() > 0
+
+
+def test_alert_log_raises_and_clears(spark, sf_dir):
+    import datetime as dt
+    events = spark.read.parquet(f"{sf_dir}/page_events.parquet")
+    # Events in time order over several files: a page can alert after its
+    # raw write and clear once its load arrives in a later batch.
+    src = split_into_files(events, 5, "ts")
+    out = tempfile.mkdtemp(prefix="alerts-")
+    as_of = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
+    ls.start_fold_stream(stream_files(spark, src, events.schema), out, as_of)
+    from pagewright.operators.reports import unloaded
+    want = fold_ledger(events).filter(unloaded(as_of, 15)).select("job_id", "source", "raw_uri", "raw_written_at")
+    same(ls.read_alerts(spark, out), want)
