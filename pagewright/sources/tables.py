@@ -23,16 +23,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one store as a batch DataFrame."""
     return spark.read.parquet(table_path(root, name))
-
-
-class Stores:
-    """Lazy accessors for every store under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in UPSTREAM_TABLES + STATE_TABLES + STORAGE_TABLES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)

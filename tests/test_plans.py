@@ -13,7 +13,6 @@ from pagewright.operators.current import current_view
 from pagewright.plans import current as cur_jobs
 from pagewright.plans import fold as fold_jobs
 from pagewright.plans import ingest as ingest_jobs
-from pagewright.plans import paging as paging_jobs
 from pagewright.plans import upstream as up_jobs
 from pagewright.sources.tables import read_table
 

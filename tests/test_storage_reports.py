@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from pagewright.plans import current as cur_jobs
 from pagewright.plans import storage as jobs

@@ -3,7 +3,6 @@
 import tempfile
 from pathlib import Path
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
