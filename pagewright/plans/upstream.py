@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagewright.operators import profile as prof
 from pagewright.operators import upstream as up
+from pagewright.operators.ingest import page_records
 from pagewright.sources.spec import CASEBOOK
 from pagewright.sources.tables import read_table
 
@@ -63,8 +64,8 @@ select distinct k.job_id, i.id, i.order_id from k join incident i
 def export_pages(spark: SparkSession, root: str) -> DataFrame:
     """The upstream's JSON envelope for every casebook page."""
     pages = casebook_pages(spark, root)
-    matched = up.lookup_by_keys(pages, _t(spark, root, "incident"))
-    records = up.explode_children(matched, _t(spark, root, "thread"))
+    records = page_records(pages,
+                           _t(spark, root, "incident"), _t(spark, root, "thread"))
     return up.pack_envelopes(pages, records)
 
 
