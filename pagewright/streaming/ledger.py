@@ -1,13 +1,13 @@
 """Maintain the folded page ledger while transition events stream in.
 
-Each micro-batch appends its events to an event store partitioned by a hash
-bucket of the job id, then refolds only the jobs it touched, from all of
-their stored events. Folding a job from its whole event set puts a late
-event in its ``seq`` place whatever its arrival, and counts exact repeats
-once, with the same fold the batch job uses. Each batch's refolded rows are
-appended to a change table; the ledger is the row from the latest batch of
-every job. Reports that follow the ledger (status counts, unloaded alerts)
-read that table.
+Events are grouped by job with ``applyInPandasWithState``: Spark's
+checkpointed state store keeps each job's distinct events, and every
+micro-batch refolds only the jobs it brought events for, so a batch costs
+in proportion to its own events whatever the stream's history. A late event
+takes its ``seq`` place; an exact repeat is counted once. Each batch's
+refolded rows are appended to a change table; the ledger is the row from the
+latest batch of every job. Reports that follow the ledger (status counts,
+unloaded alerts) read that table.
 """
 
 from __future__ import annotations
@@ -16,41 +16,34 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from pagewright.operators.fold import FOLDED_COLUMNS, fold_ledger
+from pagewright.operators.fold import FOLDED_COLUMNS
 from pagewright.operators.reports import unloaded
 from pagewright.session import new_work_dir
 from pagewright.streaming.common import read_stream, run_until_drained
+from pagewright.streaming.page_state import FOLDED_SCHEMA, STATE_SCHEMA, fold_job_state
 
-BUCKETS = 64
 AS_OF = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
 
 
-def refold_batch(out_dir: str, buckets: int = BUCKETS, alert_as_of: dt.datetime | None = None,
-                 alert_minutes: int = 15):
-    """The ``foreachBatch`` step: store the batch's events, refold the jobs it touched.
+def folded_changes(events_stream: DataFrame) -> DataFrame:
+    """Streaming: the refolded ledger row of every job a micro-batch touched."""
+    return events_stream.groupBy("job_id").applyInPandasWithState(
+        fold_job_state, FOLDED_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+
+
+def write_folded(out_dir: str, alert_as_of: dt.datetime | None = None, alert_minutes: int = 15):
+    """The ``foreachBatch`` step: append the batch's refolded rows, and their alert state.
 
     With ``alert_as_of``, the batch also appends the unloaded-page alert
     state of every job it refolded to ``alerts``: a job whose state turns
     true has its alert raised in that batch, and cleared when a later batch
-    finds it loaded.
+    finds it loaded. Each batch overwrites only its own folder.
     """
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ev = batch.withColumn("bucket", F.pmod(F.xxhash64("job_id"), F.lit(buckets)))
-        ev.write.mode("overwrite").partitionBy("bucket").parquet(f"{out_dir}/events/batch={batch_id}")
-        # At most `buckets` values: the partitions the refold has to read.
-        touched = [r["bucket"] for r in ev.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        schema = T.StructType(list(batch.schema.fields) + [T.StructField("batch", T.LongType()),
-                                                           T.StructField("bucket", T.IntegerType())])
-        store = spark.read.schema(schema).parquet(f"{out_dir}/events")
-        events = (store.filter(F.col("bucket").isin(touched))
-                  .join(batch.select("job_id").distinct(), "job_id", "left_semi")
-                  .drop("batch", "bucket"))
-        (fold_ledger(events).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    def run(changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        (changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(f"{out_dir}/folded/batch={batch_id}"))
         if alert_as_of is not None:
             folded = spark.read.parquet(f"{out_dir}/folded/batch={batch_id}")
@@ -63,10 +56,18 @@ def refold_batch(out_dir: str, buckets: int = BUCKETS, alert_as_of: dt.datetime
 
 def start_fold_stream(events_stream: DataFrame, out_dir: str, alert_as_of: dt.datetime | None = None,
                       alert_minutes: int = 15):
-    writer = events_stream.writeStream.foreachBatch(refold_batch(out_dir, BUCKETS, alert_as_of, alert_minutes))
+    writer = (folded_changes(events_stream).writeStream.outputMode("update")
+              .foreachBatch(write_folded(out_dir, alert_as_of, alert_minutes)))
     return run_until_drained(writer, f"{out_dir}/checkpoint")
 
 
+def read_folded(spark: SparkSession, out_dir: str) -> DataFrame:
+    changes = spark.read.parquet(f"{out_dir}/folded").drop("batch")
+    latest = F.max(F.struct("batch_id", *[F.col(c) for c in FOLDED_COLUMNS if c != "job_id"])).alias("m")
+    return changes.groupBy("job_id").agg(latest).select(
+        "job_id", *[F.col(f"m.{c}").alias(c) for c in FOLDED_COLUMNS if c != "job_id"])
+
+
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Pages alerting now: the latest alert state of every job, where it is raised."""
     log = spark.read.parquet(f"{out_dir}/alerts").drop("batch")
@@ -76,13 +77,6 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
                     F.col("m.raw_written_at").alias("raw_written_at")))
 
 
-def read_folded(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = spark.read.parquet(f"{out_dir}/folded").drop("batch")
-    latest = F.max(F.struct("batch_id", *[F.col(c) for c in FOLDED_COLUMNS if c != "job_id"])).alias("m")
-    return changes.groupBy("job_id").agg(latest).select(
-        "job_id", *[F.col(f"m.{c}").alias(c) for c in FOLDED_COLUMNS if c != "job_id"])
-
-
 def _folded_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     out = new_work_dir(spark, name)
     start_fold_stream(read_stream(spark, root, "page_events"), out)

@@ -1,0 +1,100 @@
+"""Per-page state for the streamed ledger fold.
+
+Spark groups the streamed events by job and keeps, in its checkpointed state
+store, the distinct events of every job seen so far (by ``seq``; a repeat
+replaces nothing). When a micro-batch brings events for a job, the job's
+events are folded again in ``seq`` order, so a late event takes its ``seq``
+place whatever its arrival. The fold rules are those of
+``pagewright.operators.fold``; the batch job and the stream are tested to
+agree.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import types as T
+
+EVENT_FIELDS = ("job_id", "seq", "ts", "event", "source", "request_id", "page_no", "owner",
+                "lease_expires_at", "raw_uri", "record_count", "last_error")
+TIME_FIELDS = ("ts", "lease_expires_at")
+TERMINAL = ("done", "dead")
+
+FOLDED_SCHEMA = T.StructType([
+    T.StructField("job_id", T.StringType()), T.StructField("source", T.StringType()),
+    T.StructField("request_id", T.StringType()), T.StructField("page_no", T.IntegerType()),
+    T.StructField("status", T.StringType()), T.StructField("attempts", T.IntegerType()),
+    T.StructField("owner", T.StringType()), T.StructField("lease_expires_at", T.TimestampType()),
+    T.StructField("raw_uri", T.StringType()), T.StructField("raw_written_at", T.TimestampType()),
+    T.StructField("loaded_at", T.TimestampType()), T.StructField("record_count", T.IntegerType()),
+    T.StructField("last_error", T.StringType()), T.StructField("updated_at", T.TimestampType()),
+])
+STATE_SCHEMA = T.StructType([T.StructField("events", T.StringType())])
+
+
+def _plain(value):
+    """A JSON-safe value: timestamps as epoch microseconds, missing as None."""
+    if value is None or value is pd.NaT:
+        return None
+    if isinstance(value, pd.Timestamp):
+        return value.value // 1000
+    if isinstance(value, float) and math.isnan(value):
+        return None
+    if hasattr(value, "item"):
+        return value.item()
+    return value
+
+
+def fold_events(events: list[dict], max_attempts: int = 5, error_chars: int = 4000) -> dict:
+    """The current ledger row of one page from its distinct events in ``seq`` order."""
+    row = dict.fromkeys(("source", "request_id", "page_no", "status", "attempts", "owner", "lease_expires_at",
+                         "raw_uri", "raw_written_at", "loaded_at", "record_count", "last_error", "updated_at"))
+    for e in events:
+        kind, applied = e["event"], True
+        if kind == "planned":
+            row.update(status="pending", attempts=0, source=e["source"], request_id=e["request_id"],
+                       page_no=e["page_no"])
+        elif kind in ("paused", "started") and row["status"] in TERMINAL:
+            applied = False
+        elif kind == "paused":
+            row.update(status="pending", owner=None, lease_expires_at=None)
+        elif kind == "started":
+            row.update(status="in_progress", attempts=(row["attempts"] or 0) + 1, owner=e["owner"],
+                       lease_expires_at=e["lease_expires_at"])
+        elif kind == "raw_written":
+            row.update(raw_uri=e["raw_uri"], raw_written_at=e["ts"])
+        elif kind == "loaded":
+            row.update(status="done", loaded_at=e["ts"], record_count=e["record_count"],
+                       lease_expires_at=None, last_error=None)
+        elif kind == "error":
+            row["last_error"] = None if e["last_error"] is None else e["last_error"][:error_chars]
+        elif kind == "lease_expired" and row["status"] == "in_progress":
+            if (row["attempts"] or 0) < max_attempts:
+                row.update(status="pending", owner=None, lease_expires_at=None)
+            else:
+                row["status"] = "dead"
+        else:
+            applied = False
+        if applied:
+            row["updated_at"] = e["ts"]
+    return row
+
+
+def fold_job_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """``applyInPandasWithState`` step: add a job's new events to its state and refold it."""
+    known = json.loads(state.get[0]) if state.exists else {}
+    for pdf in batches:
+        for record in pdf[list(EVENT_FIELDS)].to_dict("records"):
+            known.setdefault(str(int(record["seq"])), {k: _plain(v) for k, v in record.items()})
+    state.update((json.dumps(known),))
+    row = fold_events([known[s] for s in sorted(known, key=int)])
+    row["job_id"] = key[0]
+    out = pd.DataFrame([row], columns=[f.name for f in FOLDED_SCHEMA.fields])
+    for name in ("lease_expires_at", "raw_written_at", "loaded_at", "updated_at"):
+        out[name] = pd.to_datetime(out[name], unit="us")
+    for name in ("page_no", "attempts", "record_count"):
+        out[name] = out[name].astype("Int32")
+    yield out
