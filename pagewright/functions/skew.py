@@ -49,14 +49,18 @@ def skew_inner_join(left: DataFrame, left_key: str, right: DataFrame, right_key:
 
 
 def skew_left_join(parents: DataFrame, parent_key: str, children: DataFrame, child_key: str,
-                   child_stable: str, min_rows: int = DEFAULT_MIN_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
+                   child_stable: str, min_rows: int = DEFAULT_MIN_ROWS, salts: int = DEFAULT_SALTS,
+                   hot: list | None = None) -> DataFrame:
     """Left outer join of parents to children that stays balanced for a parent with very many children.
 
     Adaptive execution cannot split the child side of a left outer join, so
     the join is written as a (salted) inner join for parents that have
     children, plus the parents without any child, with null child columns.
+    ``hot`` may be given (found once and reused, as a stream does); otherwise
+    it is found here.
     """
-    hot = hot_keys(children, child_key, min_rows)
+    if hot is None:
+        hot = hot_keys(children, child_key, min_rows)
     if not hot:
         return parents.join(children, parents[parent_key] == children[child_key], "left")
     matched = skew_inner_join(parents, parent_key, children, child_key, hot, child_stable, salts)
