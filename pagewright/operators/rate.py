@@ -32,7 +32,7 @@ def windowed_calls(calls_df: DataFrame, window_s: int = 60) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("calls")))
 
 
-def judge_windows(counts: DataFrame, workers: int = 3, min_interval_s: float = 1.0,
+def check_window_rates(counts: DataFrame, workers: int = 3, min_interval_s: float = 1.0,
                   window_s: int = 60) -> DataFrame:
     expected, lo, hi = rate_bounds(workers, min_interval_s, window_s)
     return counts.select(
@@ -43,4 +43,4 @@ def judge_windows(counts: DataFrame, workers: int = 3, min_interval_s: float = 1
 
 def fetch_rate(page_events: DataFrame, workers: int = 3, min_interval_s: float = 1.0,
                window_s: int = 60) -> DataFrame:
-    return judge_windows(windowed_calls(calls(page_events), window_s), workers, min_interval_s, window_s)
+    return check_window_rates(windowed_calls(calls(page_events), window_s), workers, min_interval_s, window_s)

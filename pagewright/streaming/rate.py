@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewright.operators.rate import calls, judge_windows, windowed_calls
+from pagewright.operators.rate import calls, check_window_rates, windowed_calls
 from pagewright.session import new_work_dir
 from pagewright.streaming.common import batch_writer, read_stream, run_until_drained
 
@@ -27,7 +27,7 @@ def read_rates(spark: SparkSession, out_dir: str, workers: int = 3, min_interval
                window_s: int = 60) -> DataFrame:
     changes = spark.read.parquet(f"{out_dir}/changes")
     current = changes.groupBy("w").agg(F.max("calls").alias("calls"))
-    return judge_windows(current, workers, min_interval_s, window_s)
+    return check_window_rates(current, workers, min_interval_s, window_s)
 
 
 def fetch_rate_stream(spark: SparkSession, root: str) -> DataFrame:
