@@ -8,7 +8,6 @@ are split at run time.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -83,8 +82,9 @@ def read_if_exists(spark: SparkSession, path: str):
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint root for one run of one job."""
-    path = f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh folder name under the checkpoint root for one run of one job.
+
+    Nothing is created here: Spark's writers, stream checkpoints and the raw
+    object writer create folders as they write, on any file system.
+    """
+    return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
