@@ -50,6 +50,18 @@ def get_session(master: str | None = None, app: str = "pagewright",
     return spark
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Run the session in UTC.
+
+    The stores hold UTC instants and the jobs derive UTC calendar days, object
+    paths and ISO-8601 texts from them, which Spark computes in the session
+    time zone. Every store reader calls this, so no job's result depends on
+    the zone a caller's session happened to start with.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for stream checkpoints and staged tables.
 

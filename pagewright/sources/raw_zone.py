@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagewright.session import pin_utc
+
 RELATIVE_URI = r"(raw/source=[^/]*/dt=[^/]*/request=[^/]*/page=[0-9]+\.json)$"
 
 
 def read_raw_zone(spark: SparkSession, root: str) -> DataFrame:
     """``raw_uri, written_at, body`` for every stored object under ``root``."""
+    pin_utc(spark)
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "page=*.json")

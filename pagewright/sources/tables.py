@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagewright.session import pin_utc
+
 # Upstream tables, collector state, and storage, by name.
 UPSTREAM_TABLES = ("incident", "thread")
 STATE_TABLES = ("submissions", "ledger", "page_events", "dispatches", "heartbeats",
@@ -21,5 +23,6 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one store as a batch DataFrame."""
+    """Read one store as a batch DataFrame (in a UTC session, see ``pin_utc``)."""
+    pin_utc(spark)
     return spark.read.parquet(table_path(root, name))

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pagewright.session import pin_utc
 from pagewright.sources.tables import table_path
 
 
@@ -33,6 +34,7 @@ def stream_path(root: str, name: str) -> str:
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A store as a stream, with the schema taken from the stored files."""
+    pin_utc(spark)
     schema = spark.read.parquet(table_path(root, name)).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
