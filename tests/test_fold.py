@@ -67,10 +67,17 @@ def norm(v):
 
 
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir", "small_dir"])
-def test_fold_matches_sequential_rules(spark, request, which):
+@pytest.mark.parametrize("path", ["per_job", "chunked"])
+def test_fold_matches_sequential_rules(spark, request, which, path):
     root = request.getfixturevalue(which)
     want = brute_force(root)
-    got = {r["job_id"]: r.asDict() for r in jobs.fold_ledger(spark, root).collect()}
+    if path == "per_job":
+        folded = jobs.fold_ledger(spark, root)
+    else:
+        # Every job taken as hot and cut into chunks of four events.
+        events = spark.read.parquet(f"{root}/page_events.parquet")
+        folded = fold.fold_ledger(events, hot_min_rows=0, chunk_rows=4)
+    got = {r["job_id"]: r.asDict() for r in folded.collect()}
     assert set(got) == set(want)
     for job, w in want.items():
         g = got[job]
