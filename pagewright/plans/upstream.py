@@ -74,6 +74,16 @@ def null_share(spark: SparkSession, root: str) -> DataFrame:
     return prof.null_share(_t(spark, root, "incident"))
 
 
+NULL_SHARE_SQL = """
+with n as (
+  unpivot (select count(*) - count(columns(*)) from incident)
+  on columns(*) into name column_name value nulls),
+t as (select count(*) as total from incident)
+select column_name, nulls, total, case when total > 0 then 100.0 * nulls / total else 0.0 end as pct
+from n, t
+"""
+
+
 def prefix_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Tracking numbers by their first four characters."""
     return prof.prefix_histogram(_t(spark, root, "incident"), "tracking_id", 4)

@@ -18,6 +18,7 @@ CASES = [
     (jobs.top_parents_by_children, jobs.TOP_PARENTS_BY_CHILDREN_SQL),
     (jobs.missing_values, jobs.MISSING_VALUES_SQL),
     (jobs.first_keys, jobs.FIRST_KEYS_SQL),
+    (jobs.null_share, jobs.NULL_SHARE_SQL),
     (pjobs.check_page_limits, pjobs.CHECK_PAGE_LIMITS_SQL),
 ]
 
