@@ -46,3 +46,20 @@ def quarantine_bad_pages(spark: SparkSession, root: str) -> DataFrame:
 def unknown_fields(spark: SparkSession, root: str) -> DataFrame:
     """Record keys in stored bodies that the landing schema does not know."""
     return rec.unknown_fields(read_table(spark, root, "raw_pages"))
+
+
+_CASEBOOK_BODIES_SQL = r"""
+select raw_uri, try(decode(body)) as t from raw_pages
+where regexp_extract(raw_uri, 'source=([^/]*)/dt=([^/]*)/request=([^/]*)/page=([0-9]+)\.json$', 1) = 'casebook'
+"""
+
+UNKNOWN_FIELDS_SQL = f"""
+with b as ({_CASEBOOK_BODIES_SQL}),
+e as (select raw_uri, unnest(json_extract(t, '$.incidents[*]')) as el from b
+      where t is not null and json_valid(t) and json_type(t) = 'OBJECT'
+        and json_type(json_extract(t, '$.incidents')) = 'ARRAY'),
+k as (select raw_uri, el, unnest(json_keys(el)) as field from e where json_type(el) = 'OBJECT')
+select field, count(distinct raw_uri) as pages, count(*) as elements from k
+where field not in ({", ".join("'" + key + "'" for key in CASEBOOK.export_keys)})
+group by 1
+"""

@@ -117,6 +117,30 @@ def page_row_counts(spark: SparkSession, root: str) -> DataFrame:
                                _t(spark, root, "landing"))
 
 
+PAGE_ROW_COUNTS_SQL = rf"""
+with m as ({_CURRENT_MANIFEST}),
+mc as (select raw_uri, record_count as manifest_count from m
+       where regexp_extract(raw_uri, 'source=([^/]*)/dt=([^/]*)/request=([^/]*)/page=([0-9]+)\.json$', 1) = 'casebook'),
+r as (select raw_uri, try(decode(body)) as t from raw_pages
+      where regexp_extract(raw_uri, 'source=([^/]*)/dt=([^/]*)/request=([^/]*)/page=([0-9]+)\.json$', 1) = 'casebook'),
+rc as (select raw_uri,
+              case when t is not null and json_valid(t) and json_type(t) = 'OBJECT'
+                        and json_type(json_extract(t, '$.count')) in ('BIGINT', 'UBIGINT')
+                   then json_extract(t, '$.count')::bigint end as body_count,
+              case when t is not null and json_valid(t) and json_type(t) = 'OBJECT'
+                        and json_type(json_extract(t, '$.incidents')) = 'ARRAY'
+                   then json_array_length(json_extract(t, '$.incidents'))::bigint end as elements
+       from r),
+l as (select _raw_uri as raw_uri, count(*) as landing_rows,
+             count(distinct _ingested_at) + max(case when _ingested_at is null then 1 else 0 end) as loads
+      from landing group by 1),
+u as (select raw_uri from mc union select raw_uri from rc)
+select u.raw_uri, mc.manifest_count, rc.body_count, rc.elements,
+       coalesce(l.landing_rows, 0) as landing_rows, coalesce(l.loads, 0) as loads
+from u left join mc using (raw_uri) left join rc using (raw_uri) left join l using (raw_uri)
+"""
+
+
 def audit_requests(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Per request: planned, done, manifest, stored, unloaded and landed counts."""
     return raw.audit_requests(_t(spark, root, "ledger"), _t(spark, root, "manifest_log"),

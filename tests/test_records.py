@@ -124,3 +124,10 @@ def test_bad_pages_rejected_whole(spark):
     rows = rec.landing_rows(parsed, F.lit(None).cast("timestamp")).collect()
     assert len(rows) == 3
     assert any(r["orderItemId"] == 4000000000000001 for r in rows)
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_unknown_fields_match_sql(spark, request, which):
+    from tests.compare import assert_same
+    root = request.getfixturevalue(which)
+    assert_same(jobs.unknown_fields(spark, root), root, jobs.UNKNOWN_FIELDS_SQL)

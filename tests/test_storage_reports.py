@@ -18,6 +18,7 @@ CASES = [
     (jobs.explosion_factor, jobs.EXPLOSION_FACTOR_SQL),
     (jobs.record_keys, jobs.RECORD_KEYS_SQL),
     (jobs.compact_landing, jobs.COMPACT_LANDING_SQL),
+    (jobs.page_row_counts, jobs.PAGE_ROW_COUNTS_SQL),
     (cur_jobs.current_view, cur_jobs.CURRENT_VIEW_SQL),
     (cur_jobs.current_winners_by_request, cur_jobs.CURRENT_WINNERS_BY_REQUEST_SQL),
     (cur_jobs.current_rows_by_seller, cur_jobs.CURRENT_ROWS_BY_SELLER_SQL),
