@@ -56,10 +56,43 @@ where regexp_extract(raw_uri, 'source=([^/]*)/dt=([^/]*)/request=([^/]*)/page=([
 UNKNOWN_FIELDS_SQL = f"""
 with b as ({_CASEBOOK_BODIES_SQL}),
 e as (select raw_uri, unnest(json_extract(t, '$.incidents[*]')) as el from b
-      where t is not null and json_valid(t) and json_type(t) = 'OBJECT'
-        and json_type(json_extract(t, '$.incidents')) = 'ARRAY'),
+      where case when not (t is not null and json_valid(t)) then false
+                 when json_type(t) <> 'OBJECT' then false
+                 else json_type(json_extract(t, '$.incidents')) = 'ARRAY' end),
 k as (select raw_uri, el, unnest(json_keys(el)) as field from e where json_type(el) = 'OBJECT')
 select field, count(distinct raw_uri) as pages, count(*) as elements from k
 where field not in ({", ".join("'" + key + "'" for key in CASEBOOK.export_keys)})
 group by 1
 """
+
+
+_SQL_TYPES = {"long": "BIGINT", "decimal": "DECIMAL(38,0)", "timestamp": "TIMESTAMPTZ", "boolean": "BOOLEAN"}
+
+
+def _fits_sql(spec=CASEBOOK) -> str:
+    """Per-record fit test: every non-text field is null or casts to its landing type."""
+    checks = []
+    for f in spec.fields:
+        kind = f.dtype.typeName()
+        if kind in _SQL_TYPES:
+            value = f"json_extract_string(el, '$.\"{f.key}\"')"
+            checks.append(f"({value} is null or try_cast({value} as {_SQL_TYPES[kind]}) is not null)")
+    return " and ".join(checks)
+
+
+QUARANTINE_BAD_PAGES_SQL = f"""
+with b as ({_CASEBOOK_BODIES_SQL.replace("select raw_uri, try(decode(body)) as t",
+                                         "select raw_uri, body, try(decode(body)) as t")}),
+j as (select raw_uri, t,
+             case when t is not null and json_valid(t) then json_type(t) = 'OBJECT' else false end as is_object from b),
+e as (select raw_uri, unnest(json_extract(t, '$.incidents[*]')) as el from j
+      where case when is_object then json_type(json_extract(t, '$.incidents')) = 'ARRAY' else false end),
+bad as (select distinct raw_uri from e
+        where json_type(el) <> 'OBJECT'
+           or json_extract_string(el, '$.id') is null
+           or len(list_filter(json_keys(el), lambda k: k not in ({", ".join("'" + key + "'" for key in CASEBOOK.export_keys)}))) > 0
+           or not ({_fits_sql()}))
+select raw_uri,
+       case when t is null then 'invalid_utf8' when not is_object then 'malformed_json' else 'bad_row' end as reason
+from j where t is null or not is_object or raw_uri in (select raw_uri from bad)
+"""

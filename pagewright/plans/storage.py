@@ -124,11 +124,13 @@ mc as (select raw_uri, record_count as manifest_count from m
 r as (select raw_uri, try(decode(body)) as t from raw_pages
       where regexp_extract(raw_uri, 'source=([^/]*)/dt=([^/]*)/request=([^/]*)/page=([0-9]+)\.json$', 1) = 'casebook'),
 rc as (select raw_uri,
-              case when t is not null and json_valid(t) and json_type(t) = 'OBJECT'
-                        and json_type(json_extract(t, '$.count')) in ('BIGINT', 'UBIGINT')
+              case when not (t is not null and json_valid(t)) then null
+                   when json_type(t) <> 'OBJECT' then null
+                   when json_type(json_extract(t, '$.count')) in ('BIGINT', 'UBIGINT')
                    then json_extract(t, '$.count')::bigint end as body_count,
-              case when t is not null and json_valid(t) and json_type(t) = 'OBJECT'
-                        and json_type(json_extract(t, '$.incidents')) = 'ARRAY'
+              case when not (t is not null and json_valid(t)) then null
+                   when json_type(t) <> 'OBJECT' then null
+                   when json_type(json_extract(t, '$.incidents')) = 'ARRAY'
                    then json_array_length(json_extract(t, '$.incidents'))::bigint end as elements
        from r),
 l as (select _raw_uri as raw_uri, count(*) as landing_rows,

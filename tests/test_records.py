@@ -131,3 +131,10 @@ def test_unknown_fields_match_sql(spark, request, which):
     from tests.compare import assert_same
     root = request.getfixturevalue(which)
     assert_same(jobs.unknown_fields(spark, root), root, jobs.UNKNOWN_FIELDS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_quarantine_matches_sql(spark, request, which):
+    from tests.compare import assert_same
+    root = request.getfixturevalue(which)
+    assert_same(jobs.quarantine_bad_pages(spark, root), root, jobs.QUARANTINE_BAD_PAGES_SQL)
