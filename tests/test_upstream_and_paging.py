@@ -20,6 +20,8 @@ CASES = [
     (jobs.first_keys, jobs.FIRST_KEYS_SQL),
     (jobs.null_share, jobs.NULL_SHARE_SQL),
     (pjobs.check_page_limits, pjobs.CHECK_PAGE_LIMITS_SQL),
+    (pjobs.plan_requests, pjobs.PLAN_REQUESTS_SQL),
+    (pjobs.request_receipts, pjobs.REQUEST_RECEIPTS_SQL),
 ]
 
 
