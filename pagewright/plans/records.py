@@ -96,3 +96,30 @@ select raw_uri,
        case when t is null then 'invalid_utf8' when not is_object then 'malformed_json' else 'bad_row' end as reason
 from j where t is null or not is_object or raw_uri in (select raw_uri from bad)
 """
+
+
+def _landing_columns_sql(spec=CASEBOOK) -> str:
+    cols = []
+    for f in spec.fields:
+        value = f"json_extract_string(el, '$.\"{f.key}\"')"
+        kind = f.dtype.typeName()
+        cols.append(f"try_cast({value} as {_SQL_TYPES[kind]}) as {f.landing}" if kind in _SQL_TYPES
+                    else f"{value} as {f.landing}")
+    return ",\n       ".join(cols)
+
+
+REPLAY_RAW_SQL = f"""
+with q as ({QUARANTINE_BAD_PAGES_SQL}),
+b as ({_CASEBOOK_BODIES_SQL}),
+e as (select raw_uri, unnest(json_extract(t, '$.incidents[*]')) as el from b
+      where raw_uri not in (select raw_uri from q)
+        and case when not (t is not null and json_valid(t)) then false
+                 when json_type(t) <> 'OBJECT' then false
+                 else json_type(json_extract(t, '$.incidents')) = 'ARRAY' end)
+select {_landing_columns_sql()},
+       regexp_extract(raw_uri, 'source=([^/]*)/dt=([^/]*)/request=([^/]*)/page=([0-9]+)\\.json$', 3) as _request_id,
+       regexp_extract(raw_uri, 'source=([^/]*)/dt=([^/]*)/request=([^/]*)/page=([0-9]+)\\.json$', 4)::bigint as _page_no,
+       raw_uri as _raw_uri,
+       TIMESTAMPTZ '2026-03-15 00:00:00+00' as _ingested_at
+from e
+"""

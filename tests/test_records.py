@@ -138,3 +138,10 @@ def test_quarantine_matches_sql(spark, request, which):
     from tests.compare import assert_same
     root = request.getfixturevalue(which)
     assert_same(jobs.quarantine_bad_pages(spark, root), root, jobs.QUARANTINE_BAD_PAGES_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_replay_matches_sql(spark, request, which):
+    from tests.compare import assert_same
+    root = request.getfixturevalue(which)
+    assert_same(jobs.replay_raw(spark, root), root, jobs.REPLAY_RAW_SQL)
