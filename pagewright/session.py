@@ -62,24 +62,32 @@ def pin_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def _plain_local(path: str) -> str:
+    """``file:`` URIs as plain local paths, so Python-side writers accept them too."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for stream checkpoints and staged tables.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only a local session
-    without that setting gets a fresh folder of its own, so tests and
-    single-machine runs work; a cluster session without it is an error,
-    because a machine-local folder would not survive losing an executor.
+    The cluster names it in ``spark.checkpoint.dir`` (or a checkpoint
+    directory set on the context). Only a local session without either gets
+    a fresh folder of its own, registered as the context's checkpoint
+    directory, so tests and single-machine runs work; a cluster session
+    without it is an error, because a machine-local folder would not survive
+    losing an executor. The setting is static, so it is read, never changed.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+        return _plain_local(root).rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    root = tempfile.mkdtemp(prefix="pagewright-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pagewright-"))
+    return _plain_local(spark.sparkContext.getCheckpointDir()).rstrip("/")
 
 
 def read_if_exists(spark: SparkSession, path: str):
