@@ -121,3 +121,11 @@ def test_nested_status_counts(spark, sf_dir):
     flat = {(r["source"], r["status"]): r["pages"] for r in rep.status_counts(ledger).collect()}
     nested = {(r["source"], k): v for r in rep.status_count_maps(ledger).collect() for k, v in r["counts"].items()}
     assert nested == flat
+
+
+def test_local_checkpoint_uris_become_plain_paths():
+    from pagewright.session import _plain_local
+    assert _plain_local("file:/tmp/a/b") == "/tmp/a/b"
+    assert _plain_local("file:///tmp/a") == "/tmp/a"
+    assert _plain_local("s3a://bucket/x") == "s3a://bucket/x"
+    assert _plain_local("/tmp/c") == "/tmp/c"
