@@ -76,3 +76,23 @@ def test_ingest_rerun_converges(spark, sf_dir):
     objects = list(Path(out, "raw_root").rglob("*.json"))
     assert len(objects) == pages.count()
     assert not list(Path(out, "raw_root").rglob("*.tmp"))
+
+
+def simple_plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_merge_streams_the_stored_table_past_broadcast_keys(spark, sf_dir):
+    landing = read_table(spark, sf_dir, "landing")
+    cutoff = F.lit(dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)).cast("timestamp")
+    stored_path = tempfile.mkdtemp(prefix="merge-plan-") + "/stored"
+    current_view(landing.filter(F.col("_ingested_at") < cutoff)).write.parquet(stored_path)
+    stored = spark.read.parquet(stored_path)
+    from pagewright.operators.current import merge_current
+    merged = merge_current(stored, landing.filter(~(F.col("_ingested_at") < cutoff)))
+    lines = simple_plan(merged).splitlines()
+    assert any("BroadcastHashJoin" in ln and "LeftAnti" in ln for ln in lines)
+    assert not any("FullOuter" in ln for ln in lines)
