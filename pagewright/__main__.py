@@ -17,6 +17,7 @@ from pagewright.session import get_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the named job and show or write its result."""
     parser = argparse.ArgumentParser(prog="pagewright", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", help="module:function, e.g. plans.ledger:health_summary")

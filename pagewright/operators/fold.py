@@ -136,6 +136,7 @@ def _facts_by_chunk(events: DataFrame, max_attempts: int, chunk_rows: int) -> Da
 
 def fold_ledger(events: DataFrame, max_attempts: int = 5, error_chars: int = 4000,
                 hot_min_rows: int = DEFAULT_MIN_ROWS, chunk_rows: int = 1_000_000) -> DataFrame:
+    """Each job's current ledger row from its events; hot jobs take the chunked path."""
     distinct = events.dropDuplicates(["job_id", "seq"])
     hot = hot_keys(distinct, "job_id", hot_min_rows)
     if not hot:

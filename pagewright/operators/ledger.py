@@ -40,6 +40,7 @@ def apply_controls(control: DataFrame, commands: DataFrame | None = None) -> Dat
 
 
 def paused_sources(control: DataFrame) -> DataFrame:
+    """Exact source names whose latest command pauses them."""
     return apply_controls(control).filter(F.col("paused")).select("source")
 
 

@@ -51,6 +51,7 @@ def value_frequencies(df: DataFrame, columns) -> DataFrame:
 
 
 def child_counts(children: DataFrame, parent_column: str = "incident_id") -> DataFrame:
+    """Children per parent id, counted with a partial aggregate."""
     return children.groupBy(F.col(parent_column).alias("id")).agg(F.count(F.lit(1)).alias("children"))
 
 

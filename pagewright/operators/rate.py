@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 def rate_bounds(workers: int = 3, min_interval_s: float = 1.0, window_s: int = 60,
                 tolerance: float = 0.2) -> tuple[int, int, int]:
+    """Expected calls per window and the inclusive lower and upper bounds."""
     expected = math.floor(workers * window_s / min_interval_s)
     return expected, math.floor((1 - tolerance) * expected), math.floor((1 + tolerance) * expected)
 
@@ -34,6 +35,7 @@ def windowed_calls(calls_df: DataFrame, window_s: int = 60) -> DataFrame:
 
 def check_window_rates(counts: DataFrame, workers: int = 3, min_interval_s: float = 1.0,
                   window_s: int = 60) -> DataFrame:
+    """Window bounds, call counts, the expected count and whether each window is within bounds."""
     expected, lo, hi = rate_bounds(workers, min_interval_s, window_s)
     return counts.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -43,4 +45,5 @@ def check_window_rates(counts: DataFrame, workers: int = 3, min_interval_s: floa
 
 def fetch_rate(page_events: DataFrame, workers: int = 3, min_interval_s: float = 1.0,
                window_s: int = 60) -> DataFrame:
+    """Calls per epoch-aligned window checked against the paced ceiling."""
     return check_window_rates(windowed_calls(calls(page_events), window_s), workers, min_interval_s, window_s)

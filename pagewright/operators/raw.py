@@ -21,10 +21,12 @@ RAW_URI_PATTERN = r"source=([^/]*)/dt=([^/]*)/request=([^/]*)/page=([0-9]+)\.jso
 
 
 def uri_part(uri: Column, group: int) -> Column:
+    """One field of an object path (1 source, 2 day, 3 request, 4 page)."""
     return F.regexp_extract(uri, RAW_URI_PATTERN, group)
 
 
 def uri_source(uri: Column) -> Column:
+    """The source named in an object path."""
     return uri_part(uri, 1)
 
 
@@ -48,6 +50,7 @@ def scan_raw(raw_pages: DataFrame) -> DataFrame:
 
 
 def raw_volume_by_day(raw_pages: DataFrame) -> DataFrame:
+    """Objects, bytes and distinct requests per source and path day."""
     return scan_raw(raw_pages).groupBy("source", "dt").agg(
         F.count(F.lit(1)).alias("objects"),
         F.sum("byte_size").cast("bigint").alias("bytes"),

@@ -34,10 +34,12 @@ def unloaded(as_of: dt.datetime, minutes: int = 15) -> Column:
 
 
 def request_counts(ledger: DataFrame) -> DataFrame:
+    """Pages per (request, status) present in the ledger."""
     return ledger.groupBy("request_id", "status").agg(_count().alias("pages"))
 
 
 def status_counts(ledger: DataFrame, by=("source",)) -> DataFrame:
+    """Pages per (source, status), or per the given grouping plus status."""
     return ledger.groupBy(*by, "status").agg(_count().alias("pages"))
 
 
@@ -49,6 +51,7 @@ def status_count_maps(ledger: DataFrame) -> DataFrame:
 
 
 def request_progress(ledger: DataFrame) -> DataFrame:
+    """Done, running and total pages per request, and whether all are done or dead."""
     return ledger.groupBy("request_id").agg(
         _count(_status("done")).alias("done"),
         _count(_status("in_progress")).alias("running"),
@@ -74,12 +77,14 @@ def backlog(ledger: DataFrame, control: DataFrame) -> DataFrame:
 
 
 def worker_liveness(heartbeats: DataFrame, as_of: dt.datetime, live_seconds: int = 60) -> DataFrame:
+    """Heartbeat age in seconds of every worker and whether it is live."""
     age = (F.unix_micros(ts(as_of)) - F.unix_micros("last_heartbeat")) / F.lit(1_000_000.0)
     return (heartbeats.select("id", age.alias("age_seconds"))
             .withColumn("state", F.when(F.col("age_seconds") < live_seconds, "live").otherwise("stale")))
 
 
 def live_worker_ids(heartbeats: DataFrame, as_of: dt.datetime, live_seconds: int = 60) -> DataFrame:
+    """Ids of workers with a heartbeat younger than ``live_seconds``."""
     return worker_liveness(heartbeats, as_of, live_seconds).filter(F.col("state") == "live").select("id")
 
 
@@ -99,6 +104,7 @@ def live_workers_by_source(heartbeats: DataFrame, dispatches: DataFrame, ledger:
 
 def source_status(ledger: DataFrame, control: DataFrame, heartbeats: DataFrame,
                   dispatches: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Per known source: pause flag, page counts by status and live workers."""
     statuses = ("pending", "in_progress", "done", "dead")
     counts = _per_source_status(ledger, statuses)
     paused = apply_controls(control).select("source", "paused")
@@ -141,16 +147,19 @@ def latest_request_owners(ledger: DataFrame) -> DataFrame:
 
 
 def reconcile_unloaded(ledger: DataFrame, as_of: dt.datetime, minutes: int = 15) -> DataFrame:
+    """Pages stored but never loaded, older than the grace period, in any status."""
     return ledger.filter(unloaded(as_of, minutes)).select(
         "job_id", "source", "request_id", "page_no", "raw_uri", "raw_written_at", "attempts")
 
 
 def dead_letters(ledger: DataFrame) -> DataFrame:
+    """Dead pages with their attempts and last error."""
     return ledger.filter(_status("dead")).select(
         "job_id", "source", "request_id", "page_no", "attempts", "last_error", "updated_at")
 
 
 def stuck_pages(ledger: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """In-progress pages with lease seconds left and whether the lease has expired."""
     left = (F.unix_micros("lease_expires_at") - F.unix_micros(ts(as_of))) / F.lit(1_000_000.0)
     return ledger.filter(_status("in_progress")).select(
         "job_id", "source", "owner", "attempts", "lease_expires_at",
@@ -159,6 +168,7 @@ def stuck_pages(ledger: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 
 def pages_per_owner(ledger: DataFrame) -> DataFrame:
+    """Completed pages and their records per (source, owner)."""
     return ledger.filter(_status("done")).groupBy("source", "owner").agg(
         _count().alias("pages"),
         F.coalesce(F.sum("record_count"), F.lit(0)).cast("bigint").alias("records"))

@@ -16,6 +16,7 @@ MERGE_CUTOFF = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 
 
 def landing_table(spark: SparkSession, root: str) -> DataFrame:
+    """The landing store with exactly the landing columns."""
     return read_table(spark, root, "landing").select(*CASEBOOK.landing_columns)
 
 

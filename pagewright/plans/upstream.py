@@ -19,6 +19,7 @@ def _t(spark, root, name):
 
 
 def casebook_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger pages of the casebook source."""
     return _t(spark, root, "ledger").filter(F.col("source") == CASEBOOK.name)
 
 

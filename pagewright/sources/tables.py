@@ -19,6 +19,7 @@ STORAGE_TABLES = ("raw_pages", "manifest_log", "landing")
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of one store under the root folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

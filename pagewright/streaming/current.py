@@ -36,6 +36,7 @@ def start_current_stream(landing_stream: DataFrame, out_dir: str):
 
 
 def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The maintained current table: the best row per key of the change table."""
     changes = spark.read.schema(CASEBOOK.landing_schema()).parquet(f"{out_dir}/changes")
     return current_view(changes.select(*CASEBOOK.landing_columns))
 

@@ -24,6 +24,7 @@ from pagewright.streaming.common import read_stream, run_until_drained
 
 
 def ingest_batch(root: str, out_dir: str, hot: dict | None = None):
+    """The ``foreachBatch`` step: ingest the batch's runnable pages not done before."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pages = runnable_pages(batch, read_table(spark, root, "source_control")).filter(
@@ -53,6 +54,7 @@ def start_ingest_stream(ledger_stream: DataFrame, root: str, out_dir: str):
 
 
 def ingest_pages_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream ledger pages into ingest runs and return all landing rows appended."""
     out = new_work_dir(spark, "ingest_stream")
     start_ingest_stream(read_stream(spark, root, "ledger"), root, out)
     return landing_reader(spark, f"{out}/landing")

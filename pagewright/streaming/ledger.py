@@ -56,12 +56,14 @@ def write_folded(out_dir: str, alert_as_of: dt.datetime | None = None, alert_min
 
 def start_fold_stream(events_stream: DataFrame, out_dir: str, alert_as_of: dt.datetime | None = None,
                       alert_minutes: int = 15):
+    """Run the ledger stream until the source is drained; resumable from ``out_dir``."""
     writer = (folded_changes(events_stream).writeStream.outputMode("update")
               .foreachBatch(write_folded(out_dir, alert_as_of, alert_minutes)))
     return run_until_drained(writer, f"{out_dir}/checkpoint")
 
 
 def read_folded(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The folded ledger: the latest row of every job in the change table."""
     changes = spark.read.parquet(f"{out_dir}/folded").drop("batch")
     latest = F.max(F.struct("batch_id", *[F.col(c) for c in FOLDED_COLUMNS if c != "job_id"])).alias("m")
     return changes.groupBy("job_id").agg(latest).select(

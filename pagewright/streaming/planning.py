@@ -17,6 +17,7 @@ from pagewright.streaming.common import read_stream, run_until_drained
 
 
 def plan_batch(out_dir: str):
+    """The ``foreachBatch`` step: plan the batch's requests not planned before."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.dropDuplicates(["request_id"])
@@ -30,11 +31,13 @@ def plan_batch(out_dir: str):
 
 
 def start_plan_stream(submissions_stream: DataFrame, out_dir: str):
+    """Run the planning stream until the source is drained; resumable from ``out_dir``."""
     writer = submissions_stream.writeStream.foreachBatch(plan_batch(out_dir))
     return run_until_drained(writer, f"{out_dir}/checkpoint")
 
 
 def plan_requests_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream submissions through the planner and return all pages planned."""
     out = new_work_dir(spark, "plan_stream")
     start_plan_stream(read_stream(spark, root, "submissions"), out)
     return spark.read.parquet(f"{out}/pages").select(*PAGE_COLUMNS)

@@ -18,6 +18,7 @@ from pagewright.streaming.common import batch_writer, read_stream, run_until_dra
 
 
 def start_rate_stream(events_stream: DataFrame, out_dir: str, window_s: int = 60):
+    """Run the call-rate stream until the source is drained; resumable from ``out_dir``."""
     counts = windowed_calls(calls(events_stream), window_s)
     writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(f"{out_dir}/changes"))
     return run_until_drained(writer, f"{out_dir}/checkpoint")
@@ -25,12 +26,14 @@ def start_rate_stream(events_stream: DataFrame, out_dir: str, window_s: int = 60
 
 def read_rates(spark: SparkSession, out_dir: str, workers: int = 3, min_interval_s: float = 1.0,
                window_s: int = 60) -> DataFrame:
+    """Current calls per window (the largest count seen) checked against the bounds."""
     changes = spark.read.parquet(f"{out_dir}/changes")
     current = changes.groupBy("w").agg(F.max("calls").alias("calls"))
     return check_window_rates(current, workers, min_interval_s, window_s)
 
 
 def fetch_rate_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream page events into per-minute call counts and return the checked windows."""
     out = new_work_dir(spark, "rate_stream")
     start_rate_stream(read_stream(spark, root, "page_events"), out)
     return read_rates(spark, out)
