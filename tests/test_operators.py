@@ -129,3 +129,15 @@ def test_local_checkpoint_uris_become_plain_paths():
     assert _plain_local("file:///tmp/a") == "/tmp/a"
     assert _plain_local("s3a://bucket/x") == "s3a://bucket/x"
     assert _plain_local("/tmp/c") == "/tmp/c"
+
+
+def test_raw_uri_keeps_large_page_numbers(spark):
+    from pagewright.operators.raw import raw_uri, scan_raw
+    df = spark.createDataFrame([("req-007", 123456, dt.date(2026, 1, 2)), ("req-007", 7, dt.date(2026, 1, 2))],
+                               "request_id string, page_no int, day date")
+    uris = [r[0] for r in df.select(raw_uri(F.lit("casebook"), F.col("day"), F.col("request_id"),
+                                            F.col("page_no"))).collect()]
+    assert uris == ["raw/source=casebook/dt=2026-01-02/request=req-007/page=123456.json",
+                    "raw/source=casebook/dt=2026-01-02/request=req-007/page=00007.json"]
+    scanned = scan_raw(spark.createDataFrame([(u, bytearray(b"{}")) for u in uris], "raw_uri string, body binary"))
+    assert sorted((r["request_id"], r["page_no"]) for r in scanned.collect()) == [("req-007", 7), ("req-007", 123456)]
