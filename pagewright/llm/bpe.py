@@ -27,17 +27,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pagewright.llm.tokens import SPACE, Remembered, byte_letters
+from pagewright.llm.tokens import SPACE, byte_letters
 
 #: Separators that Python counts as white space and Unicode does not.
 CONTROL_SPACE = "\x1c\x1d\x1e\x1f"
 
 
+class Remembered(dict):
+    """What ``make`` returned for each short key, for the keys in recent use.
+
+    At most ``limit`` entries are held: the younger half, and an older half
+    from which entries in use move on.
+    """
+
+    def __init__(self, limit: int):
+        super().__init__()
+        self.half, self.older = limit // 2, {}
+
+    def make(self, key: str):
+        raise NotImplementedError
+
+    def __missing__(self, key: str):
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(key) <= 64:
+            if len(self) >= self.half:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
 class WordEncoder(Remembered):
     """(ids, token texts) of a run of characters without white space, by run."""
 
     def __init__(self, path: str):
-        super().__init__(600_000)
+        super().__init__(400_000)
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         model = stored["model"]
@@ -58,7 +84,7 @@ class WordEncoder(Remembered):
             self.tokens.add_word(key, (len(key), i))
         self.tokens.make_automaton()
         self.may_follow = lru_cache(1 << 18)(self._may_follow)
-        self.word_ids = lru_cache(1 << 18)(self.encode_word)
+        self.word_ids = lru_cache(1 << 17)(self.encode_word)
 
     def _symbols(self, token: int) -> list[str]:
         """Single letters of a token, the last one with the end mark if it has one."""

@@ -26,7 +26,7 @@ from pagewright.llm.tokens import byte_encoder
 
 RANK_STEP = 512
 #: Ids and documents after which a block ends, so that a block fits in memory.
-BLOCK_IDS, BLOCK_DOCS = 1 << 19, 4096
+BLOCK_IDS, BLOCK_DOCS = 1 << 17, 4096
 
 BLOCK_SCHEMA = ("shard int, first long, n_ids long, doc_ids array<long>, starts array<long>, "
                 "chunks array<binary>, more array<binary>, ranks array<binary>")
@@ -120,7 +120,7 @@ def read_tokens(blocks: DataFrame) -> DataFrame:
     ``start`` counts the ids of all documents before it; ``ids`` are
     little-endian unsigned 32-bit integers. One row per stored document.
     """
-    # One row per written partition, so this window stays small.
+    # One row per written partition: small enough for one window and a broadcast.
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
@@ -139,4 +139,4 @@ def read_tokens(blocks: DataFrame) -> DataFrame:
                         pa.array([unpack(*levels, starts[i], starts[i + 1]).astype("<u4").tobytes() for i in some],
                                  pa.binary())], names=["doc_id", "start", "ids"])
 
-    return blocks.join(shards, "shard").mapInArrow(decode, "doc_id long, start long, ids binary")
+    return blocks.join(F.broadcast(shards), "shard").mapInArrow(decode, "doc_id long, start long, ids binary")

@@ -1,8 +1,6 @@
 """Byte-level BPE token ids of whole texts.
 
-The split pattern of the vocabulary never joins characters on both sides of
-white space, except for one blank before a word. A text is therefore cut into
-such pieces once, and a piece seen before is not encoded again.
+Texts are encoded whole; nothing is kept between texts, so memory stays small.
 """
 
 from __future__ import annotations
@@ -10,18 +8,22 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import cache
 
-import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 END_OF_TEXT = "<|endoftext|>"
 #: Unicode white space; Python's own class also holds the separators U+001C to U+001F.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: How byte-level vocabularies of this kind cut a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: White space this long overflows the stack of tiktoken's pattern search.
+SPACE_RUN = 100_000
+LONG_SPACE = re.compile(rf"\s{{{SPACE_RUN}}}")
+
 
 def byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
@@ -30,37 +32,15 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class Remembered(dict):
-    """What ``make`` returned for each short key, for the keys in recent use.
+class ByteEncoder:
+    """Encodes whole texts to little-endian unsigned 32-bit ids.
 
-    At most ``limit`` entries are held: the younger half, and an older half
-    from which entries in use move on.
+    Reads a vocabulary file of the tokenizers library and gives the ids that
+    library gives; the merging itself is done by tiktoken, which is faster.
     """
 
-    def __init__(self, limit: int):
-        super().__init__()
-        self.half, self.older = limit // 2, {}
-
-    def make(self, key: str):
-        raise NotImplementedError
-
-    def __missing__(self, key: str):
-        value = self.older.get(key)
-        if value is None:
-            value = self.make(key)
-        if len(key) <= 64:
-            if len(self) >= self.half:
-                self.older = dict(self)
-                self.clear()
-            self[key] = value
-        return value
-
-
-class ByteEncoder(Remembered):
-    """Ids of a piece of text as little-endian unsigned 32-bit integers, by piece."""
-
     def __init__(self, path: str):
-        super().__init__(800_000)
+        self.path = path
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         vocab, merges = stored["model"]["vocab"], stored["model"]["merges"]
@@ -72,17 +52,17 @@ class ByteEncoder(Remembered):
             path, pat_str=SPLIT, special_tokens={},
             mergeable_ranks={bytes(letters[c] for c in token): i for token, i in vocab.items()})
 
-    def make(self, key: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(key), "<u4").tobytes()
-
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; a null text has none. The end-of-text marker is one id."""
-        if not text:
-            return b""
-        if END_OF_TEXT in text:
-            mark = np.array([self.mark], "<u4").tobytes()
-            return mark.join(self.encode(part) for part in text.split(END_OF_TEXT))
-        return b"".join(map(self.__getitem__, PIECE.findall(text)))
+        ids = array("I")
+        if text and len(text) > SPACE_RUN and LONG_SPACE.search(text):
+            ids.extend(Tokenizer.from_file(self.path).encode(text, add_special_tokens=False).ids)
+            return ids.tobytes()
+        for part, plain in enumerate((text or "").split(END_OF_TEXT)):
+            if part:
+                ids.append(self.mark)
+            ids.extend(self.encoding.encode_ordinary(plain))
+        return ids.tobytes()
 
 
 @cache
