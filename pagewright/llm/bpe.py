@@ -17,10 +17,10 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from functools import cache, lru_cache
+from array import array
+from functools import cache, lru_cache, partial
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -63,14 +63,19 @@ class WordEncoder(Remembered):
     """(ids, token texts) of a run of characters without white space, by run."""
 
     def __init__(self, path: str):
-        super().__init__(400_000)
+        super().__init__(500_000)
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         model = stored["model"]
         self.mark = model["end_of_word_suffix"]
         self.vocab: dict[str, int] = model["vocab"]
         self.names = {i: token for token, i in self.vocab.items()}
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
+        merges = [(self.vocab[left], self.vocab[right]) for left, right in model["merges"]]
+        self.ranks = {pair: rank for rank, pair in enumerate(merges)}
+        #: How each longer token is made: rank of its merge, and the two tokens it joins.
+        self.made = {self.vocab["".join(pair)]: (rank, merges[rank])
+                     for rank, pair in reversed(list(enumerate(model["merges"])))}
+        self.edges = [lru_cache(None)(partial(self._edge, side=side)) for side in (0, 1)]
         self.special = {token["content"]: token["id"] for token in stored["added_tokens"]}
         self.names |= {i: token for token, i in self.special.items()}
         self.letters = byte_letters()
@@ -86,27 +91,40 @@ class WordEncoder(Remembered):
         self.may_follow = lru_cache(1 << 18)(self._may_follow)
         self.word_ids = lru_cache(1 << 17)(self.encode_word)
 
-    def _symbols(self, token: int) -> list[str]:
-        """Single letters of a token, the last one with the end mark if it has one."""
-        name = self.names[token]
-        if name.endswith(self.mark):
-            name = name[:-len(self.mark)]
-            return [*name[:-1], name[-1] + self.mark]
-        return list(name)
+    def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
+        """What stood at one edge (0 left, 1 right) of a token while it was merged.
+
+        From the single letter to the token itself, each with the rank of the
+        merge that used it up.
+        """
+        chain, used = [], float("inf")
+        while True:
+            chain.append((token, used))
+            if token not in self.made:
+                return chain[::-1]
+            used, parts = self.made[token]
+            token = parts[side]
 
     def _may_follow(self, left: int, right: int) -> bool:
-        """Whether two tokens side by side are what BPE makes of their joined letters."""
-        symbols, border = self._symbols(left) + self._symbols(right), len(self._symbols(left))
-        ends = list(range(1, len(symbols) + 1))
-        while len(symbols) > 1:
-            rank, at = min((self.ranks.get(pair, 1 << 60), i) for i, pair in enumerate(zip(symbols, symbols[1:])))
-            if rank == 1 << 60:
-                break
-            if ends[at] == border:
+        """Whether two tokens side by side are what BPE makes of their joined letters.
+
+        Both grow as they would alone, lowest rank first, unless a merge across
+        the border comes before the next merge on either side.
+        """
+        lefts, rights = self.edges[1](left), self.edges[0](right)
+        i = j = 0
+        while True:
+            (a, a_used), (b, b_used) = lefts[i], rights[j]
+            across = self.ranks.get((a, b))
+            # Of equal ranks the leftmost merge comes first.
+            if across is not None and across < a_used and across <= b_used:
                 return False
-            symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
-            del ends[at]
-        return len(symbols) == 2
+            if a_used == b_used == float("inf"):
+                return True
+            if a_used <= b_used:
+                i += 1
+            else:
+                j += 1
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one piece of the split pattern."""
@@ -126,21 +144,22 @@ class WordEncoder(Remembered):
         return ids[::-1]
 
     def make(self, key: str) -> tuple[bytes, str]:
-        ids, at = [], 0
-        for special in self.specials.finditer(key):
-            ids += self._encode_plain(key[at:special.start()])
-            ids.append(self.special[special[0]])
-            at = special.end()
-        ids += self._encode_plain(key[at:])
-        return np.array(ids, "<u4").tobytes(), " ".join([self.names[i] for i in ids])
+        if key.isascii() and key.isalpha():
+            ids = self.word_ids(key.lower())
+        else:
+            ids, at = [], 0
+            for special in self.specials.finditer(key):
+                ids += self._encode_plain(key[at:special.start()])
+                ids.append(self.special[special[0]])
+                at = special.end()
+            ids += self._encode_plain(key[at:])
+        return array("I", ids).tobytes(), " ".join([self.names[i] for i in ids])
 
     def _encode_plain(self, run: str) -> list[int]:
-        # Lower case letter by letter: a capital sigma never becomes a final one.
-        if run.isascii():
-            run = run.lower()
-        else:
-            run = unicodedata.normalize("NFC", run).replace("Σ", "σ").lower()
-        return [i for word in self.split.findall(run) for i in self.word_ids(word)]
+        if not run.isascii():
+            # A capital sigma becomes the same small letter wherever it stands.
+            run = unicodedata.normalize("NFC", run).replace("Σ", "σ")
+        return [i for word in self.split.findall(run.lower()) for i in self.word_ids(word)]
 
     def encode(self, text: str | None) -> tuple[bytes, str]:
         """Ids (little-endian unsigned 32-bit) of a whole text, and the text they decode to."""
