@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pagewright.llm import bpe, lines, secrets, spans, token_store
+from pagewright.llm import bpe, lines, packing, secrets, spans, token_store
 from pagewright.llm.tokens import vocabulary_path
 from pagewright.sources.tables import read_table
 
@@ -56,3 +56,10 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     return token_store.read_tokens(blocks).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         arrow_udf(ids_crc32, "bigint")("ids").alias("ids_crc32"))
+
+
+def sequence_packing(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of at most 1024 tokens."""
+    pieces = packing.cut_pieces(read_table(spark, root, "documents"), vocabulary_path("byte_bpe_50k.json"))
+    return packing.pack_pieces(pieces).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
