@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pagewright.llm import bpe, lines, packing, secrets, spans, token_store
+from pagewright.llm import bpe, lines, packing, quality, secrets, spans, token_store, top_k
 from pagewright.llm.tokens import vocabulary_path
 from pagewright.sources.tables import read_table
 
@@ -63,3 +63,16 @@ def sequence_packing(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.cut_pieces(read_table(spark, root, "documents"), vocabulary_path("byte_bpe_50k.json"))
     return packing.pack_pieces(pieces).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures and the verdict on every document."""
+    return quality.judge_quality(read_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def vector_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, by integer inner product."""
+    vectors = read_table(spark, root, "embeddings").select(
+        F.col("vec_id").cast("long").alias("vec_id"), top_k.quantised("embedding").alias("vector")).where("vec_id is not null")
+    return top_k.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
