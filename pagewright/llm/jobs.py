@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pagewright.llm import bpe, lines, packing, quality, secrets, spans, token_store, top_k
+from pagewright.llm import bpe, lines, near_dup, packing, quality, secrets, spans, token_store, top_k
 from pagewright.llm.tokens import vocabulary_path
 from pagewright.sources.tables import read_table
 
@@ -76,3 +76,9 @@ def vector_search(spark: SparkSession, root: str) -> DataFrame:
     vectors = read_table(spark, root, "embeddings").select(
         F.col("vec_id").cast("long").alias("vec_id"), top_k.quantised("embedding").alias("vector")).where("vec_id is not null")
     return top_k.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def near_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-duplicate documents, and which document of each group stays."""
+    found = near_dup.near_duplicates(read_table(spark, root, "documents"), shingle=3, percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
