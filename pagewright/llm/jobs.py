@@ -9,11 +9,11 @@ from __future__ import annotations
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pagewright.llm import bpe, lines, near_dup, packing, quality, secrets, spans, token_store, top_k
+from pagewright.llm import bpe, language, lines, near_dup, packing, quality, secrets, spans, token_store, top_k
 from pagewright.llm.tokens import vocabulary_path
 from pagewright.sources.tables import read_table
 
@@ -82,3 +82,16 @@ def near_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents, and which document of each group stays."""
     found = near_dup.near_duplicates(read_table(spark, root, "documents"), shingle=3, percent=85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def held_out() -> Column:
+    """Documents kept from training: a third, chosen by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def language_id(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from the documents that are not held out."""
+    docs = read_table(spark, root, "documents")
+    model = language.fit(docs.where(~held_out()))
+    return language.identify(docs.select("doc_id", "text", held_out().alias("held_out")), model).select(
+        "doc_id", "held_out", "lang_pred", "score")

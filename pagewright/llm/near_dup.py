@@ -145,6 +145,25 @@ def _link(table: pa.Table, size: int, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
+def _dealt(texts: pa.Array, n_packs: pa.Array, size: int) -> pa.Array:
+    """The shingle codes of each text, dealt into packs by value."""
+    out = []
+    for text, n in zip(texts, n_packs.to_pylist(), strict=True):
+        codes = shingle_set(text.as_py(), size)
+        packs = (codes % np.uint64(n)).astype(np.int64)
+        out.append([{"pack": int(k), "codes": codes[packs == k].view(np.int64)} for k in np.unique(packs)])
+    return pa.array(out, pa.list_(pa.struct([("pack", pa.int32()), ("codes", pa.list_(pa.int64()))])))
+
+
+def _own(table: pa.Table) -> pa.Table:
+    """How many codes of a pack each text has alone."""
+    lists = table["codes"].combine_chunks()
+    codes, owner = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    _, first, count = np.unique(codes, return_index=True, return_counts=True)
+    alone = np.bincount(owner[first[count == 1]], minlength=len(table))
+    return pa.table({"id": table["id"], "own": pa.array(alone, pa.int64())})
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
@@ -185,11 +204,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     members = distinct.select("id", F.explode("bands").alias("band"))
     centres = members.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
     groups = connected_components(members.join(centres, "band").where("id != centre").select("id", "centre"))
-    # Rows that share an id have several texts and signatures; each text keeps its own.
-    texts = docs.join(groups, "id").select("id", "component", "text")
-    found = arrow_udf(sketch, "n_shingles long, digest binary, signature binary, bands array<long>")
-    texts = stage(texts.select("*", found("text").alias("s")).where("s.digest is not null")
-                  .select("id", "component", "text", "s.n_shingles", "s.signature"), "candidates")
+    # A sorted join at any size: the texts are moved once, whatever part of them has candidates.
+    # Of rows that share an id every text meets every signature, its own included.
+    chosen = all_docs.where("digest is not null").select("id", "n_shingles", "signature").distinct().join(groups, "id")
+    texts = stage(docs.join(chosen.hint("merge"), "id"), "candidates")
     links = _confirmed(texts, shingle, percent)
     labels = connected_components(links)
 
@@ -214,12 +232,13 @@ def _confirmed(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     if large.isEmpty():
         return links
 
-    # Shingles that no other text of the group has can be in no intersection.
-    codes = arrow_udf(lambda column: pa.array([shingle_set(t.as_py(), shingle).view(np.int64) for t in column],
-                                              pa.list_(pa.int64())), "array<long>")
-    own = (large.select("component", "id", F.explode(codes("text")).alias("code")).groupBy("component", "code")
-           .agg(F.count("*").alias("n"), F.first("id").alias("id")).where("n = 1").groupBy("id").agg(F.count("*").alias("own")))
-    large = (large.join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    # Shingles that no other text of the group has can be in no intersection. To count them, the
+    # shingles of a group are dealt by value into as many packs as it has blocks.
+    packs = arrow_udf(lambda texts, n: _dealt(texts, n, shingle), "array<struct<pack: int, codes: array<long>>>")
+    large = large.join(sizes.select("component", F.ceil(F.col("count") / BLOCK).cast("int").alias("n_packs")), "component")
+    own = (large.select("component", "id", F.explode(packs("text", "n_packs")).alias("p")).select("component", "id", "p.*")
+           .groupBy("component", "pack").applyInArrow(_own, "id long, own long").groupBy("id").agg(F.sum("own").alias("own")))
+    large = (large.drop("n_packs").join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
              .where(100 * (F.col("n_shingles") - F.col("own")) >= percent * F.col("n_shingles")))
     n_blocks = large.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
     large = stage(large.join(n_blocks, "component").withColumn(
