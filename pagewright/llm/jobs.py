@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pagewright.llm import bpe, language, lines, near_dup, packing, quality, secrets, spans, token_store, top_k
+from pagewright.llm import bpe, language, lines, near_dup, packing, personal_data, quality, secrets, spans, token_store, top_k
 from pagewright.llm.tokens import vocabulary_path
 from pagewright.sources.tables import read_table
 
@@ -95,3 +95,12 @@ def language_id(spark: SparkSession, root: str) -> DataFrame:
     model = language.fit(docs.where(~held_out()))
     return language.identify(docs.select("doc_id", "text", held_out().alias("held_out")), model).select(
         "doc_id", "held_out", "lang_pred", "score")
+
+
+def personal_data_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, counted per kind, with all their spans."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = personal_data.scan_personal_data(docs, personal_data.train())
+    return found.select(
+        "doc_id", *[spans.count_kind("base_spans", kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(spans.joined("base_spans"), 256).alias("base_sha256"), spans.joined("spans").alias("spans"))

@@ -19,7 +19,7 @@ from pyspark.sql.functions import arrow_udf
 
 UNKNOWN = "und"
 #: Bytes per window, state size per direction, windows computed together.
-WINDOW, STATE, LANES = 64, 8, 2048
+WINDOW, STATE, LANES = 64, 8, 4096
 LETTER = re.compile(r"[^\W\d_]")
 
 Weights = dict[str, np.ndarray]
