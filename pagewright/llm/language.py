@@ -164,14 +164,16 @@ def identify(docs: DataFrame, model: tuple[list[str], Weights], text_col: str =
 
     def predict(texts: pa.Array) -> pa.Array:
         names, scores, rows = [UNKNOWN] * len(texts), [0.0] * len(texts), []
-        for row, text in enumerate(texts.to_pylist()):
+        for row, text in enumerate(texts):
+            text = text.as_py()
             if languages and text and LETTER.search(text):
                 rows.append((row, text.encode()))
-        for at in range(0, len(rows), 256):
-            some = rows[at:at + 256]
-            found = pooled([text for _, text in some], weights)
-            for (row, _), shares in zip(some, found):
-                names[row], scores[row] = languages[int(shares.argmax())], min(float(shares.max()), 1.0)
+            # A few texts at a time, so a large batch is never held twice.
+            if rows and (len(rows) == 256 or row == len(texts) - 1):
+                found = pooled([text for _, text in rows], weights)
+                for (at, _), shares in zip(rows, found, strict=True):
+                    names[at], scores[at] = languages[int(shares.argmax())], min(float(shares.max()), 1.0)
+                rows = []
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
 
     named = docs.withColumn("_l", arrow_udf(predict, "lang string, score double")(F.col(text_col)))

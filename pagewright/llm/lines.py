@@ -30,8 +30,8 @@ def _distinct_keys(texts: pa.Array, min_chars: pa.Array) -> pa.Array:
     """Hashes of the distinct line keys of each text that are long enough."""
     least = min_chars[0].as_py() if len(min_chars) else 0
     out = []
-    for text in texts.to_pylist():
-        keys = {line_key(line) for line in (text or b"").split(b"\n")}
+    for text in texts:
+        keys = {line_key(line) for line in (text.as_py() or b"").split(b"\n")}
         out.append([hashed(k) for k in keys if len(k) >= least and len(k.decode("utf-8", "replace")) >= least])
     return pa.array(out, pa.list_(pa.binary()))
 
@@ -39,8 +39,8 @@ def _distinct_keys(texts: pa.Array, min_chars: pa.Array) -> pa.Array:
 def _without_lines(texts: pa.Array, drops: pa.Array) -> pa.Array:
     """Each text without the lines whose key hash is listed, in the order they had."""
     kept, n_lines, n_dropped = [], [], []
-    for text, drop in zip(texts.to_pylist(), drops.to_pylist(), strict=True):
-        lines = (text or b"").split(b"\n")
+    for text, drop in zip(texts, drops.to_pylist(), strict=True):
+        lines = (text.as_py() or b"").split(b"\n")
         n_lines.append(len(lines))
         if drop:
             drop = set(drop)

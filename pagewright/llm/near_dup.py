@@ -178,8 +178,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
 
     def sketch(texts: pa.Array) -> pa.Array:
         sizes, digests, signatures, bands = [], [], [], []
-        for text in texts.to_pylist():
-            codes = shingle_set(text or b"", shingle)
+        for text in texts:
+            codes = shingle_set(text.as_py() or b"", shingle)
             sizes.append(len(codes))
             if not len(codes):
                 digests.append(None), signatures.append(None), bands.append([])

@@ -237,7 +237,8 @@ def scan_personal_data(docs: DataFrame, field: SpanField, text_col: str = "text"
 
     def scan(texts: pa.Array) -> pa.Array:
         bases, alls, clean = [], [], []
-        for text in texts.to_pylist():
+        for text in texts:
+            text = text.as_py()
             if not text:
                 bases.append([]), alls.append([]), clean.append(text)
                 continue

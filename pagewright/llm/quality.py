@@ -65,7 +65,7 @@ def measure(text: bytes) -> dict:
 
 
 def _measures(texts: pa.Array) -> pa.Array:
-    return pa.array([measure(text or b"") for text in texts.to_pylist()], MEASURES)
+    return pa.array([measure(text.as_py() or b"") for text in texts], MEASURES)
 
 
 def judge_quality(docs: DataFrame, host_limit: int = 10, min_left: int = 20, min_words: int = 20,

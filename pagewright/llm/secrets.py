@@ -110,8 +110,8 @@ SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end"
 
 def _secrets(texts: pa.Array) -> pa.Array:
     out = []
-    for text in texts.to_pylist():
-        text = text or b""
+    for text in texts:
+        text = text.as_py() or b""
         out.append([{"kind": k, "start": s, "end": e} for k, s, e in in_code_points(text, find_secrets(text))])
     return pa.array(out, SPANS)
 
