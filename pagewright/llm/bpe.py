@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from pagewright.llm.staging import whole_texts
 from pagewright.llm.tokens import SPACE, byte_letters
 
 #: Separators that Python counts as white space and Unicode does not.
@@ -197,5 +198,5 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, text_col: str = "text") -
         return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
                                           names=["ids", "decoded"])
 
-    coded = docs.withColumn("_c", arrow_udf(encode, "ids binary, decoded string")(F.col(text_col)))
+    coded = whole_texts(docs).withColumn("_c", arrow_udf(encode, "ids binary, decoded string")(F.col(text_col)))
     return coded.withColumns({"ids": F.col("_c.ids"), "decoded": F.col("_c.decoded")}).drop("_c")

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from pagewright.llm.staging import whole_texts
+
 UNKNOWN = "und"
 #: Bytes per window, state size per direction, windows computed together.
 WINDOW, STATE, LANES = 64, 8, 4096
@@ -176,5 +178,5 @@ def identify(docs: DataFrame, model: tuple[list[str], Weights], text_col: str =
                 rows = []
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
 
-    named = docs.withColumn("_l", arrow_udf(predict, "lang string, score double")(F.col(text_col)))
+    named = whole_texts(docs).withColumn("_l", arrow_udf(predict, "lang string, score double")(F.col(text_col)))
     return named.withColumns({"lang_pred": F.col("_l.lang"), "score": F.col("_l.score")}).drop("_l")

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from pagewright.llm.staging import whole_texts
+
 
 def line_key(line: bytes) -> bytes:
     """Key of one UTF-8 encoded line; bytes methods touch ASCII characters only."""
@@ -66,6 +68,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     """
     distinct_keys = arrow_udf(_distinct_keys, "array<binary>")
     without_lines = arrow_udf(_without_lines, "text string, n_lines bigint, n_dropped bigint")
+    docs = whole_texts(docs)
     pairs = docs.select(
         F.col(id_col).alias("_doc"),
         F.explode(distinct_keys(F.col(text_col).cast("binary"), F.lit(min_chars))).alias("_key"))

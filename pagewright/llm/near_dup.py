@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from pagewright.llm.components import connected_components
-from pagewright.llm.staging import stage
+from pagewright.llm.staging import stage, whole_texts
 
 N_HASHES, BITS = 120, 4
 #: Texts of a group compared in one task, and typical texts added to each block.
@@ -195,7 +195,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
             [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary()),
              pa.array(bands, pa.list_(pa.int64()))], names=["n_shingles", "digest", "signature", "bands"])
 
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    docs = whole_texts(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     sketches = arrow_udf(sketch, "n_shingles long, digest binary, signature binary, bands array<long>")
     all_docs = stage(docs.select("id", sketches("text").alias("s")).select("id", "s.*"), "sketches")
     distinct = (all_docs.where("id is not null and digest is not null").groupBy("digest")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pagewright.llm.staging import stage
+from pagewright.llm.staging import stage, whole_texts
 from pagewright.llm.tokens import byte_encoder
 
 #: Pieces of a lot on average, islands per lot, epochs between migrations.
@@ -122,7 +122,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: in
                                                  ("length", pa.int64()), ("ids_crc32", pa.int64())])))
 
     pieces = arrow_udf(cut, "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>")
-    return docs.select(F.col(id_col).alias("doc_id"), F.explode(pieces(F.col(text_col))).alias("p")).select("doc_id", "p.*")
+    return whole_texts(docs).select(F.col(id_col).alias("doc_id"), F.explode(pieces(F.col(text_col))).alias("p")).select("doc_id", "p.*")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024, length_col: str = "length") -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from pagewright.llm.secrets import in_code_points
+from pagewright.llm.staging import whole_texts
 
 KINDS = ("email", "ip", "card", "phone")
 #: Chunks in an entity at most.
@@ -256,5 +257,5 @@ def scan_personal_data(docs: DataFrame, field: SpanField, text_col: str = "text"
                                           names=["base_spans", "spans", "redacted"])
 
     span = "array<struct<kind: string, start: bigint, end: bigint>>"
-    scanned = docs.withColumn("_s", arrow_udf(scan, f"base_spans {span}, spans {span}, redacted string")(F.col(text_col).cast("binary")))
+    scanned = whole_texts(docs).withColumn("_s", arrow_udf(scan, f"base_spans {span}, spans {span}, redacted string")(F.col(text_col).cast("binary")))
     return scanned.withColumns({name: F.col(f"_s.{name}") for name in ("base_spans", "spans", "redacted")}).drop("_s")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from pagewright.llm.lines import hashed, line_key
-from pagewright.llm.staging import stage
+from pagewright.llm.staging import stage, whole_texts
 
 SYMBOLS = b"#*$%&|<>"
 SPACE = b" \t\n\v\f\r"
@@ -81,7 +81,7 @@ def judge_quality(docs: DataFrame, host_limit: int = 10, min_left: int = 20, min
     """
     measures = arrow_udf(_measures, "n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                                     "n_repeat_words long, digest binary, lines array<struct<key: binary, words: long>>")
-    rows = stage(docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
+    rows = stage(whole_texts(docs).select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
                              measures(F.col(text_col).cast("binary")).alias("m")).select("doc_id", "host", "m.*"), "quality")
     lines = rows.select("host", "digest", F.explode("lines").alias("l")).select("host", "digest", "l.key", "l.words").distinct()
     common = lines.groupBy("host", "key").count().where(F.col("count") >= host_limit).select("host", "key")

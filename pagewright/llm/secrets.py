@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from pagewright.llm.staging import whole_texts
+
 # Kinds in the order in which spans with the same start are listed.
 BASE_KINDS = ("assign", "access", "hex")
 CHECKED_KINDS = ("code_host", "package_host")
@@ -123,4 +125,4 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secret
     as they are; a column already called ``out_col`` is replaced.
     """
     find = arrow_udf(_secrets, "array<struct<kind: string, start: bigint, end: bigint>>")
-    return docs.withColumn(out_col, find(F.col(text_col).cast("binary")))
+    return whole_texts(docs).withColumn(out_col, find(F.col(text_col).cast("binary")))

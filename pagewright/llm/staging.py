@@ -17,3 +17,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def whole_texts(docs: DataFrame) -> DataFrame:
+    """The same documents, sent to Python a thousand at a time.
+
+    Texts are processed whole and some are long; Spark's default of ten thousand
+    rows a batch would hold too much of them in every Python worker at once.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return docs

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagewright.llm.staging import stage
+from pagewright.llm.staging import stage, whole_texts
 from pagewright.llm.tokens import byte_encoder
 
 RANK_STEP = 512
@@ -109,7 +109,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int = 0, id_col: str =
         if parts:
             yield _block(shard, first, doc_ids, parts)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = whole_texts(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
     return stage(ordered.mapInArrow(encode, BLOCK_SCHEMA), "token_store")
 
