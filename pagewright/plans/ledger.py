@@ -9,6 +9,7 @@ the stores registered as views; the tests compare the jobs with them.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,7 +131,7 @@ from d join ledger l using (job_id) where d.requeue_dispatch
 
 
 def sweep_to_fixpoint(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
-                      max_attempts: int = MAX_ATTEMPTS, max_rounds: int = 100) -> DataFrame:
+                      max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Sweep until a round changes nothing; report the final state of swept pages.
 
     Each round's ledger is written to the work folder before the next round
@@ -141,7 +142,7 @@ def sweep_to_fixpoint(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF
     work = new_work_dir(spark, "sweep_fixpoint")
     changed = None
     rounds = 0
-    for i in range(max_rounds):
+    for i in itertools.count():
         hit = ledger.filter(led.expired_leases(ledger, as_of))
         if hit.isEmpty():
             break

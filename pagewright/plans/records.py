@@ -28,8 +28,11 @@ def replay_pages(raw_pages: DataFrame, out_dir: str, ingested_at: dt.datetime) -
     outcomes = rec.replay_outcomes(rec.parse_pages(raw_pages), ingested_at)
     (outcomes.withColumn("ingest_date", F.to_date("_ingested_at"))
      .write.partitionBy("outcome", "ingest_date").parquet(f"{out_dir}/replay"))
-    schema = T.StructType(list(CASEBOOK.landing_schema().fields) + [T.StructField("reason", T.StringType())])
-    return spark.read.schema(schema).parquet(f"{out_dir}/replay/outcome=loaded").select(*CASEBOOK.landing_columns)
+    schema = T.StructType(list(CASEBOOK.landing_schema().fields)
+                          + [T.StructField("reason", T.StringType()), T.StructField("outcome", T.StringType())])
+    # Filtered by partition, not by path: there may be no loadable page at all.
+    outcomes = spark.read.schema(schema).parquet(f"{out_dir}/replay")
+    return outcomes.where("outcome = 'loaded'").select(*CASEBOOK.landing_columns)
 
 
 def replay_raw(spark: SparkSession, root: str, ingested_at: dt.datetime = REPLAY_INGESTED_AT) -> DataFrame:

@@ -57,4 +57,7 @@ def ingest_pages_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream ledger pages into ingest runs and return all landing rows appended."""
     out = new_work_dir(spark, "ingest_stream")
     start_ingest_stream(read_stream(spark, root, "ledger"), root, out)
+    if read_if_exists(spark, f"{out}/landing") is None:
+        # Nothing was runnable, so nothing has been written.
+        return spark.createDataFrame([], CASEBOOK.landing_schema())
     return landing_reader(spark, f"{out}/landing")
