@@ -1,7 +1,7 @@
 """pagewright: keyed ingestion and its analytics as Spark jobs.
 
 Subpackages: ``sources`` (stores, raw zone, source specs), ``operators``
-(DataFrame -> DataFrame steps), ``functions`` (column, skew and action
+(DataFrame -> DataFrame steps), ``functions`` (column, JSON and action
 helpers), ``plans`` (jobs over a folder of stores) and ``streaming``
 (Structured Streaming jobs).
 """

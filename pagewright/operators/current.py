@@ -45,41 +45,21 @@ def rank_struct(order_by=RECORD_ORDER) -> Column:
 
 
 def merge_current(current: DataFrame, batch: DataFrame, keys=RECORD_KEYS,
-                  order_by=RECORD_ORDER, broadcast_max_keys: int = 2_000_000) -> DataFrame:
+                  order_by=RECORD_ORDER) -> DataFrame:
     """Merge a batch of landing rows into a stored current table.
 
-    The batch is reduced to its own winners first. A winner replaces the
-    stored row of its key only when it ranks strictly higher; new keys are
-    inserted; every other stored row passes through. Merging the same batch
-    twice changes nothing.
-
-    The stored table is joined (inner on its key and order columns only,
-    then anti) with the batch winners' keys, which are the side a hash join
-    builds. When the batch has at most ``broadcast_max_keys`` keys (counted
-    first), those keys are broadcast and the stored table is never shuffled;
-    a larger batch falls back to shuffle joins. A full outer join would force
-    both sides through a shuffle on every merge.
+    A batch row replaces the stored row of its key only when it ranks strictly
+    higher; new keys are inserted; every other stored row passes through.
+    Merging the same batch twice changes nothing. The stored table is read
+    once, and one exchange on the keys decides every key, whatever the size
+    of the batch.
     """
-    cols = current.columns
-    rk = rank_struct(order_by)
-    winners = current_view(batch.select(*cols), keys, order_by)
-    alias = [f"__k{i}" for i in range(len(keys))]
-
-    def match(left: DataFrame, right: DataFrame) -> list:
-        return [left[k].eqNullSafe(right[a]) for k, a in zip(keys, alias)]
-
-    w_keys = winners.select(*[F.col(k).alias(a) for k, a in zip(keys, alias)], rk.alias("__wrank"))
-    small = w_keys.count() <= broadcast_max_keys
-    if small:
-        w_keys = F.broadcast(w_keys)
-    both = current.join(w_keys, match(current, w_keys), "inner").select(
-        *[F.col(k).alias(a) for k, a in zip(keys, alias)], (F.col("__wrank") > rk).alias("__beats"))
-    stored_keys = both.select(*alias)
-    beaten = both.filter(F.col("__beats")).select(*alias)
-    kept = current.join(F.broadcast(beaten) if small else beaten, match(current, beaten), "left_anti")
-    better = winners.join(beaten, match(winners, beaten), "left_semi")
-    fresh = winners.join(stored_keys, match(winners, stored_keys), "left_anti")
-    return kept.unionByName(better).unionByName(fresh)
+    rows = current.withColumn("__new", F.lit(0)).unionByName(
+        batch.select(*current.columns).withColumn("__new", F.lit(1)))
+    w = Window.partitionBy(*keys).orderBy(*_rank_order(order_by), "__new")
+    return (rows.withColumn("__rank", F.row_number().over(w))
+            .filter(F.col("__rank") == 1)
+            .drop("__rank", "__new"))
 
 
 def winners_by(current: DataFrame, column: str = "_request_id") -> DataFrame:

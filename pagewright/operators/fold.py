@@ -18,15 +18,10 @@ The rules are sequential, but only through a few facts that window functions
 give directly: the ``planned`` segment a row belongs to, the number of starts
 so far, the previous status event, and the first event that made the page
 done or dead. After that every column is "the last effective event of some
-kind", which one grouped aggregate computes. Exact repeats are removed first
-with a partial (map-side) aggregate, so copies never cross the network; the
-distinct events are then hash-partitioned by job once, and the windows and
-the final aggregate all reuse that partitioning.
-
-A job with more events than one task should hold (found with a bounded
-top-k count) takes a chunked path instead: the same facts are computed per
-chunk of consecutive events and carried across chunks, so no task ever
-holds a whole job.
+kind", which one grouped aggregate computes. Events are hash-partitioned by
+job once; removing exact repeats, the windows and the final aggregate all
+reuse that partitioning. A job is one page's life, tens of events; the windows
+spill to disk, so a far longer one is slow but does not fail.
 """
 
 from __future__ import annotations
@@ -34,8 +29,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagewright.functions.skew import DEFAULT_MIN_ROWS, hot_keys
-
 STATUS_EVENTS = ("planned", "paused", "started", "loaded", "lease_expired")
 FOLDED_COLUMNS = ("job_id", "source", "request_id", "page_no", "status", "attempts", "owner",
                   "lease_expires_at", "raw_uri", "raw_written_at", "loaded_at", "record_count",
@@ -60,12 +53,12 @@ def _with_first_terminal(rows: DataFrame, max_attempts: int) -> DataFrame:
 
 
 def _facts_by_job(events: DataFrame, max_attempts: int) -> DataFrame:
-    """Window facts per job: one partition per job (the usual case: tens of events)."""
+    """Window facts per job, over events partitioned by job."""
     ev = F.col("event")
     by_job = Window.partitionBy("job_id").orderBy("seq")
     running = by_job.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_job = Window.partitionBy("job_id")
-    rows = events.repartition("job_id").withColumn("seg", F.sum((ev == "planned").cast("int")).over(running))
+    rows = events.withColumn("seg", F.sum((ev == "planned").cast("int")).over(running))
     by_seg = Window.partitionBy("job_id", "seg").orderBy("seq")
     seg_running = by_seg.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seg_before = by_seg.rowsBetween(Window.unboundedPreceding, -1)
@@ -79,73 +72,10 @@ def _facts_by_job(events: DataFrame, max_attempts: int) -> DataFrame:
     return rows.withColumn("first_terminal", F.min("__terminal_seq").over(Window.partitionBy("job_id", "seg")))
 
 
-def _facts_by_chunk(events: DataFrame, max_attempts: int, chunk_rows: int) -> DataFrame:
-    """The same window facts for jobs too large for one task.
-
-    A job's events are cut into chunks of at most ``chunk_rows`` consecutive
-    ``seq`` values. Running counts and the previous status event are taken
-    inside each chunk, each chunk is summarised (plans, starts and last
-    status event after its last plan), and the summaries are carried forward
-    across chunks by small windows over one row per chunk. Every window and
-    join works on one chunk or on the chunk summaries, never on a whole job.
-    """
-    ev = F.col("event")
-    rows = events.withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_rows)))
-    in_chunk = Window.partitionBy("job_id", "chunk").orderBy("seq")
-    rows = rows.withColumn("pl_in", F.sum((ev == "planned").cast("int")).over(
-        in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    local = Window.partitionBy("job_id", "chunk", "pl_in").orderBy("seq")
-    local_run = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumns({
-        "starts_local": F.sum((ev == "started").cast("int")).over(local_run),
-        "prev_local": F.last(_status_or_null(), ignorenulls=True).over(
-            local.rowsBetween(Window.unboundedPreceding, -1)),
-        "last_local": F.last(_status_or_null(), ignorenulls=True).over(local_run),
-    })
-    tail = F.max_by(F.struct("pl_in", "starts_local", "last_local"), "seq").alias("t")
-    chunks = (rows.groupBy("job_id", "chunk").agg(tail)
-              .select("job_id", "chunk", F.col("t.pl_in").alias("planned"),
-                      F.col("t.starts_local").alias("starts_tail"), F.col("t.last_local").alias("status_tail")))
-    by_chunk = Window.partitionBy("job_id").orderBy("chunk")
-    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    upto = by_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    chunks = chunks.withColumns({
-        "seg_before": F.coalesce(F.sum("planned").over(before), F.lit(0)),
-        "plan_group": F.sum((F.col("planned") > 0).cast("int")).over(upto),
-        "carry_status": F.last("status_tail", ignorenulls=True).over(before),
-        "last_seg": F.sum("planned").over(Window.partitionBy("job_id")),
-    })
-    group_run = Window.partitionBy("job_id", "plan_group").orderBy("chunk").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    chunks = chunks.withColumn("starts_upto", F.sum("starts_tail").over(group_run))
-    chunks = chunks.withColumn("carry_starts", F.coalesce(F.lag("starts_upto").over(by_chunk), F.lit(0)))
-    carried = chunks.select("job_id", "chunk", "seg_before", "carry_status", "carry_starts", "last_seg")
-    rows = rows.join(carried, ["job_id", "chunk"])
-    fresh = F.col("pl_in") > 0
-    rows = rows.withColumns({
-        "seg": F.col("seg_before") + F.col("pl_in"),
-        "starts": F.when(fresh, F.col("starts_local")).otherwise(F.col("carry_starts") + F.col("starts_local")),
-        "prev_status": F.when(fresh, F.col("prev_local")).otherwise(
-            F.coalesce("prev_local", "carry_status")),
-        "has_plan": (F.col("last_seg") > 0).cast("int"),
-    })
-    rows = _with_first_terminal(rows, max_attempts)
-    firsts = rows.groupBy("job_id", "seg").agg(F.min("__terminal_seq").alias("first_terminal"))
-    return rows.join(firsts, ["job_id", "seg"])
-
-
-def fold_ledger(events: DataFrame, max_attempts: int = 5, error_chars: int = 4000,
-                hot_min_rows: int = DEFAULT_MIN_ROWS, chunk_rows: int = 1_000_000) -> DataFrame:
-    """Each job's current ledger row from its events; hot jobs take the chunked path."""
-    distinct = events.dropDuplicates(["job_id", "seq"])
-    hot = hot_keys(distinct, "job_id", hot_min_rows)
-    if not hot:
-        return _fold_from_facts(_facts_by_job(distinct, max_attempts), max_attempts, error_chars)
-    is_hot = F.col("job_id").isin(hot)
-    usual = _fold_from_facts(_facts_by_job(distinct.filter(~is_hot), max_attempts), max_attempts, error_chars)
-    heavy = _fold_from_facts(_facts_by_chunk(distinct.filter(is_hot), max_attempts, chunk_rows),
-                             max_attempts, error_chars)
-    return usual.unionByName(heavy)
+def fold_ledger(events: DataFrame, max_attempts: int = 5, error_chars: int = 4000) -> DataFrame:
+    """Each job's current ledger row from its events, in one shuffle by job."""
+    distinct = events.repartition("job_id").dropDuplicates(["job_id", "seq"])
+    return _fold_from_facts(_facts_by_job(distinct, max_attempts), max_attempts, error_chars)
 
 
 def _fold_from_facts(rows: DataFrame, max_attempts: int, error_chars: int) -> DataFrame:

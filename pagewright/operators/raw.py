@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagewright.functions.partitioning import spread
+from pagewright.functions.json_text import STRICT, json_object
 from pagewright.operators.ledger import ts
 
 RAW_URI_PATTERN = r"source=([^/]*)/dt=([^/]*)/request=([^/]*)/page=([0-9]+)\.json$"
@@ -80,7 +80,7 @@ def unrecorded_objects(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def verify_raw_against_manifest(raw_pages: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every object whose stored bytes disagree with the manifest, or that one side lacks."""
-    actual = spread(raw_pages, "raw_uri").select(
+    actual = raw_pages.select(
         F.col("raw_uri").alias("__a_uri"),
         F.octet_length("body").cast("bigint").alias("actual_size"),
         F.sha2("body", 256).alias("actual_sha256"))
@@ -120,8 +120,9 @@ def body_text(body: Column) -> Column:
 
 def envelope_counts(raw_pages: DataFrame) -> DataFrame:
     """Per object the envelope's own count and the length of its record array."""
-    parsed = F.from_json(body_text(F.col("body")), ENVELOPE_COUNTS)
-    return spread(raw_pages, "raw_uri").select(
+    text = body_text(F.col("body"))
+    parsed = F.when(json_object(text).isNotNull(), F.from_json(text, ENVELOPE_COUNTS, STRICT))
+    return raw_pages.select(
         "raw_uri",
         parsed["count"].alias("body_count"),
         F.when(parsed["incidents"].isNotNull(), F.size(parsed["incidents"])).cast("bigint").alias("elements"))

@@ -6,8 +6,8 @@ an id, holds a value that does not fit the landing type, or carries a key
 the landing schema does not know. Loadable pages give one landing row per
 record with lineage taken from the object path.
 
-Each body is parsed once, natively, into ``array<map<string,string>>`` so
-every key and its raw text survive; the checks are higher-order functions
+Each body is parsed natively into ``array<map<string,variant>>``, so every key
+and the JSON type of its value survive; the checks are higher-order functions
 over that array, so validating and flattening a page needs no shuffle.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagewright.functions.partitioning import spread
+from pagewright.functions.json_text import STRICT, json_object
 from pagewright.operators.raw import body_text, of_source, uri_part
 from pagewright.sources.spec import CASEBOOK, SourceSpec
 
@@ -28,29 +28,39 @@ MALFORMED_JSON = "malformed_json"
 BAD_ROW = "bad_row"
 
 
-def _records_schema(spec: SourceSpec) -> T.StructType:
-    return T.StructType([T.StructField(
-        spec.array_field, T.ArrayType(T.MapType(T.StringType(), T.StringType())))])
+def _records(text: Column, spec: SourceSpec) -> Column:
+    """The records of a body: null when absent, null or not a list of objects."""
+    schema = T.StructType([T.StructField(
+        spec.array_field, T.ArrayType(T.MapType(T.StringType(), T.VariantType())))])
+    return F.from_json(text, schema, STRICT)[spec.array_field]
 
 
-def conform(text: Column, dtype: T.DataType) -> Column:
-    """Raw JSON text of a value in its landing type; null when it does not fit.
+def _absent(value: Column) -> Column:
+    return value.isNull() | F.is_variant_null(value)
 
-    ISO-8601 text with an offset becomes a timestamp; number text becomes a
-    long or an exact decimal; anything else is null.
+
+def conform(value: Column, dtype: T.DataType) -> Column:
+    """A JSON value in its landing type; null when it does not fit.
+
+    Text columns take text, boolean columns take true and false, number
+    columns take whole numbers in their range, and timestamps take ISO-8601
+    text. Nothing is rounded, and no type stands in for another.
     """
-    if isinstance(dtype, T.StringType):
-        return text
-    return text.try_cast(dtype)
+    kind = F.schema_of_variant(value)
+    as_text = F.try_variant_get(value, "$", "string")
+    if isinstance(dtype, T.TimestampType):
+        return F.when((kind == "STRING") & as_text.rlike(r"^\d{4}-\d\d-\d\d"), as_text.try_cast(dtype))
+    kinds = {T.StringType: "STRING", T.BooleanType: "BOOLEAN", T.LongType: "BIGINT",
+             T.DecimalType: r"BIGINT|DECIMAL\(\d+,0\)"}
+    return F.when(kind.rlike(f"^({kinds[type(dtype)]})$"), F.try_variant_get(value, "$", dtype.simpleString()))
 
 
 def _fits(e: Column, spec: SourceSpec) -> Column:
-    ok = e[spec.parent_id].isNotNull()
+    ok = ~_absent(e[spec.parent_id])
     known = F.array(*[F.lit(k) for k in spec.export_keys])
     ok = ok & (F.size(F.array_except(F.map_keys(e), known)) == 0)
     for f in spec.fields:
-        if not isinstance(f.dtype, T.StringType):
-            ok = ok & (e[f.key].isNull() | conform(e[f.key], f.dtype).isNotNull())
+        ok = ok & (_absent(e[f.key]) | conform(e[f.key], f.dtype).isNotNull())
     return ok
 
 
@@ -61,10 +71,10 @@ def parse_pages(raw_pages: DataFrame, spec: SourceSpec = CASEBOOK) -> DataFrame:
     (null for a loadable page; otherwise the first of ``invalid_utf8``,
     ``malformed_json``, ``bad_row``).
     """
-    pages = spread(of_source(raw_pages, spec.name), "raw_uri")
+    pages = of_source(raw_pages, spec.name)
     text = body_text(F.col("body"))
-    as_object = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
-    records = F.from_json(text, _records_schema(spec))[spec.array_field]
+    as_object = json_object(text)
+    records = _records(text, spec)
     present = as_object[spec.array_field].isNotNull()
     unreadable = present & records.isNull()
     any_bad = F.coalesce(F.exists(records, lambda e: ~F.coalesce(_fits(e, spec), F.lit(False))), F.lit(False))
@@ -77,13 +87,10 @@ def parse_pages(raw_pages: DataFrame, spec: SourceSpec = CASEBOOK) -> DataFrame:
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Rejected pages with the first reason found.
 
-    The verdict is taken per object path through an aggregate (one row per
-    object) before filtering. A filter directly on ``reason`` would be pushed
-    below the repartition that spreads parsing over the cluster, and the
-    parse would then run twice, on the few input partitions.
+    Exploding the reason drops loadable pages; a filter on it would be pushed
+    into the parse and evaluate it twice.
     """
-    verdicts = parsed.groupBy("raw_uri").agg(F.max("reason").alias("reason"))
-    return verdicts.filter(F.col("reason").isNotNull())
+    return parsed.select("raw_uri", F.explode(F.array_compact(F.array("reason"))).alias("reason"))
 
 
 def landing_rows(parsed: DataFrame, ingested_at: dt.datetime | Column, spec: SourceSpec = CASEBOOK) -> DataFrame:
@@ -133,9 +140,9 @@ def unknown_fields(raw_pages: DataFrame, spec: SourceSpec = CASEBOOK) -> DataFra
     Only pages that are valid UTF-8 JSON count; the per-record type checks
     of a full parse are not needed to list keys.
     """
-    pages = spread(of_source(raw_pages, spec.name), "raw_uri")
-    records = F.from_json(body_text(F.col("body")), _records_schema(spec))[spec.array_field]
-    parsed = pages.select("raw_uri", records.alias("records"))
+    text = body_text(F.col("body"))
+    records = F.when(json_object(text).isNotNull(), _records(text, spec))
+    parsed = of_source(raw_pages, spec.name).select("raw_uri", records.alias("records"))
     known = F.array(*[F.lit(k) for k in spec.export_keys])
     keys = (parsed.select("raw_uri", F.explode("records").alias("e"))
             .select("raw_uri", F.explode(F.array_except(F.map_keys("e"), known)).alias("field")))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewright.operators.ledger import runnable_pages
-from pagewright.operators.upstream import upstream_hot_keys
 from pagewright.plans.ingest import ingest_run, landing_reader
 from pagewright.session import new_work_dir, read_if_exists
 from pagewright.sources.spec import CASEBOOK
@@ -23,7 +22,7 @@ from pagewright.sources.tables import read_table
 from pagewright.streaming.common import read_stream, run_until_drained
 
 
-def ingest_batch(root: str, out_dir: str, hot: dict | None = None):
+def ingest_batch(root: str, out_dir: str):
     """The ``foreachBatch`` step: ingest the batch's runnable pages not done before."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -36,20 +35,14 @@ def ingest_batch(root: str, out_dir: str, hot: dict | None = None):
         if pages.isEmpty():
             return
         ingest_run(pages, read_table(spark, root, "incident"), read_table(spark, root, "thread"),
-                   out_dir, dt.datetime.now(dt.timezone.utc), run=f"b{batch_id:010d}", hot=hot)
+                   out_dir, dt.datetime.now(dt.timezone.utc), run=f"b{batch_id:010d}")
 
     return run
 
 
 def start_ingest_stream(ledger_stream: DataFrame, root: str, out_dir: str):
-    """Run the ingest stream until drained.
-
-    Hot upstream keys are found once, when the stream starts, and reused by
-    every micro-batch instead of being recounted per batch.
-    """
-    spark = ledger_stream.sparkSession
-    hot = upstream_hot_keys(read_table(spark, root, "incident"), read_table(spark, root, "thread"))
-    writer = ledger_stream.writeStream.foreachBatch(ingest_batch(root, out_dir, hot))
+    """Run the ingest stream until drained."""
+    writer = ledger_stream.writeStream.foreachBatch(ingest_batch(root, out_dir))
     return run_until_drained(writer, f"{out_dir}/checkpoint")
 
 

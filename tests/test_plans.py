@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from pagewright.operators import records as rec
-from pagewright.operators.current import current_view
+from pagewright.operators.current import current_view, merge_current
 from pagewright.plans import current as cur_jobs
 from pagewright.plans import fold as fold_jobs
 from pagewright.plans import ingest as ingest_jobs
@@ -47,12 +47,8 @@ def test_current_view_limits_rows_before_the_shuffle(spark, sf_dir):
     assert p.count("Exchange (") == 1
 
 
-def test_fold_removes_copies_before_shuffling(spark, sf_dir):
-    p = plan(fold_jobs.fold_ledger(spark, sf_dir))
-    assert p.count("Exchange (") == 2
-    physical = p.split("\n\n")[0]
-    # The deduplicating aggregate's partial step sits below (before) the first exchange.
-    assert physical.rfind("SortAggregate") > physical.rfind("Exchange")
+def test_fold_shuffles_events_once(spark, sf_dir):
+    assert plan(fold_jobs.fold_ledger(spark, sf_dir)).count("Exchange (") == 1
 
 
 def test_column_pruning_reaches_the_scan(spark, sf_dir):
@@ -78,21 +74,11 @@ def test_ingest_rerun_converges(spark, sf_dir):
     assert not list(Path(out, "raw_root").rglob("*.tmp"))
 
 
-def simple_plan(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    return out.getvalue()
-
-
-def test_merge_streams_the_stored_table_past_broadcast_keys(spark, sf_dir):
+def test_merge_reads_and_shuffles_the_stored_table_once(spark, sf_dir):
     landing = read_table(spark, sf_dir, "landing")
     cutoff = F.lit(dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)).cast("timestamp")
     stored_path = tempfile.mkdtemp(prefix="merge-plan-") + "/stored"
     current_view(landing.filter(F.col("_ingested_at") < cutoff)).write.parquet(stored_path)
-    stored = spark.read.parquet(stored_path)
-    from pagewright.operators.current import merge_current
-    merged = merge_current(stored, landing.filter(~(F.col("_ingested_at") < cutoff)))
-    lines = simple_plan(merged).splitlines()
-    assert any("BroadcastHashJoin" in ln and "LeftAnti" in ln for ln in lines)
-    assert not any("FullOuter" in ln for ln in lines)
+    p = plan(merge_current(spark.read.parquet(stored_path), landing.filter(~(F.col("_ingested_at") < cutoff))))
+    assert p.count("Scan parquet  (") == 2 and p.count("Exchange (") == 1
+    assert "WindowGroupLimit" in p

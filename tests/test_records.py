@@ -126,6 +126,36 @@ def test_bad_pages_rejected_whole(spark):
     assert any(r["orderItemId"] == 4000000000000001 for r in rows)
 
 
+# Made-up texts that lenient parsers take for a JSON object.
+NOT_OBJECTS = ["{'incidents':[]}", '{"incidents":[]} x', '{"incidents":[]}]', '{"incidents":[]}}',
+               '{"incidents":[]},"b":1', '{"incidents":[]},{}', '{"n":NaN}', "[]", "null", '"text"', "", " "]
+
+
+def stored(spark, bodies):
+    rows = [(f"raw/source=casebook/dt=2026-01-01/request=r/page={i:05d}.json", bytearray(body.encode()))
+            for i, body in enumerate(bodies)]
+    return spark.createDataFrame(rows, "raw_uri string, body binary")
+
+
+def test_only_one_whole_json_object_is_a_body(spark):
+    reasons = rec.quarantine(rec.parse_pages(stored(spark, NOT_OBJECTS))).collect()
+    assert [r["reason"] for r in reasons] == ["malformed_json"] * len(NOT_OBJECTS)
+
+
+@pytest.mark.parametrize("key,good,bad", [
+    ("orderItemId", ["12", "40000000000000000000000001", "null"], ["12.7", '"12"', "1e3", "true", "1" * 39]),
+    ("incidentScore", ["-5"], ["1.5", '"high"', "9223372036854775808"]),
+    ("resolutionDeadlineBreach", ["true", "false"], ["1", '"yes"', '"true"']),
+    ("updatedOn", ['"2026-01-01T00:00:00+00:00"'], ["2024", '"2024"', '"soon"', "true"]),
+    ("subject", ['"{}"', '""'], ['{"a":1}', "[1]", "5"]),
+])
+def test_values_must_have_the_type_of_their_column(spark, key, good, bad):
+    bodies = ['{"incidents":[{"id":"IN1","%s":%s}]}' % (key, value) for value in [*good, *bad]]
+    pages = rec.parse_pages(stored(spark, bodies))
+    rejected = {int(r["raw_uri"][-10:-5]) for r in rec.quarantine(pages).collect()}
+    assert rejected == set(range(len(good), len(bodies)))
+
+
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
 def test_unknown_fields_match_sql(spark, request, which):
     from tests.compare import assert_same
