@@ -216,3 +216,19 @@ def check_constraints(ledger: DataFrame, thread: DataFrame, incident: DataFrame,
     for r in rules[1:]:
         out = out.unionByName(r)
     return out.select("rule", F.col("violations").cast("bigint"))
+
+
+def in_progress_owners(ledger: DataFrame, workers: DataFrame, heartbeats: DataFrame, as_of: dt.datetime,
+                       live_seconds: int = 60) -> DataFrame:
+    """In-progress pages with the latest sign of life of their owner.
+
+    A worker registers anew at each start, so all ids under its name count.
+    An owner that never registered or never reported is not alive;
+    ``owner_alive`` is null for a page without owner.
+    """
+    seen = (workers.join(heartbeats, "id").groupBy(F.col("name").alias("owner"))
+            .agg(F.max("last_heartbeat").alias("last_heartbeat")))
+    alive = F.col("last_heartbeat") > ts(as_of) - F.make_dt_interval(secs=F.lit(live_seconds))
+    return (ledger.filter(F.col("status") == "in_progress").join(seen, "owner", "left")
+            .select("job_id", "source", "owner", "lease_expires_at", "last_heartbeat",
+                    F.when(F.col("owner").isNotNull(), F.coalesce(alive, F.lit(False))).alias("owner_alive")))

@@ -397,3 +397,17 @@ union all select 'dispatch_job_fk',
        (select count(*) from dispatches d where not exists (select 1 from ledger l where l.job_id = d.job_id))
 union all select 'landing_id_not_null', (select count(*) from landing where id is null)
 """
+
+
+def in_progress_owners(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """For every in-progress page, whether the worker that owns it is still alive."""
+    return rep.in_progress_owners(_t(spark, root, "ledger"), _t(spark, root, "workers"), _t(spark, root, "heartbeats"), as_of)
+
+
+IN_PROGRESS_OWNERS_SQL = """
+with seen as (select w.name, max(h.last_heartbeat) as last_heartbeat from workers w join heartbeats h using (id) group by 1)
+select l.job_id, l.source, l.owner, l.lease_expires_at, s.last_heartbeat,
+       case when l.owner is not null then coalesce(
+         s.last_heartbeat > TIMESTAMPTZ '2026-03-15 00:00:00+00' - interval 60 seconds, false) end as owner_alive
+from ledger l left join seen s on s.name = l.owner where l.status = 'in_progress'
+"""

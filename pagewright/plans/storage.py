@@ -236,12 +236,19 @@ from landing
 """
 
 
+def _compacted(spark: SparkSession, root: str) -> DataFrame:
+    path = lnd.compact_landing(_landing(spark, root), f"{new_work_dir(spark, 'landing_compacted')}/landing")
+    return spark.read.schema(lnd.compacted_schema(CASEBOOK.landing_schema())).parquet(path)
+
+
 def compact_landing(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite landing into day partitions of clustered files and read it back."""
-    landing = _landing(spark, root)
-    path = lnd.compact_landing(landing, f"{new_work_dir(spark, 'landing_compacted')}/landing")
-    return spark.read.schema(lnd.compacted_schema(CASEBOOK.landing_schema())).parquet(path).select(
-        *CASEBOOK.landing_columns, "ingest_date")
+    return _compacted(spark, root).select(*CASEBOOK.landing_columns, "ingest_date")
+
+
+def compacted_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files, bytes and rows per day partition of landing after compaction."""
+    return lnd.partition_files(_compacted(spark, root))
 
 
 COMPACT_LANDING_SQL = """

@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 STORES = ("incident", "thread", "submissions", "ledger", "page_events", "dispatches", "heartbeats",
-          "source_control", "raw_pages", "manifest_log", "landing")
+          "source_control", "workers", "fetch_calls", "raw_pages", "manifest_log", "landing")
 
 
 def duck(root: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -40,6 +40,8 @@ def norm(v):
         return v.astimezone(dt.timezone.utc).isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, bool):
