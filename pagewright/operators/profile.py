@@ -76,9 +76,12 @@ def top_parents_by_children(parents: DataFrame, children: DataFrame, k: int = 1,
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("children").desc(), F.col("id").asc())).cast("int"))
     kids = children.select(F.col(parent_column).alias("id"), *child_columns)
-    # At most k rows: broadcast them, so the top parent's many children are
-    # streamed past by every task instead of shuffled into one.
-    return F.broadcast(ranked).join(kids, "id", "left").select("rank", "id", "children", *child_columns)
+    # At most k rows: broadcast them, so the top parent's many children are streamed past by
+    # every task instead of shuffled into one. An outer join could not broadcast this side.
+    columns = ["rank", "id", "children", *child_columns]
+    lonely = ranked.filter(F.col("children") == 0).withColumns(
+        {c: F.lit(None).cast(children.schema[c].dataType) for c in child_columns})
+    return kids.join(F.broadcast(ranked), "id").select(*columns).unionByName(lonely.select(*columns))
 
 
 def missing_values(observed: DataFrame, column: str, expected) -> DataFrame:

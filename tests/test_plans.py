@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pagewright.operators import records as rec
 from pagewright.operators.current import current_view, merge_current
+from pagewright.operators.profile import top_parents_by_children
 from pagewright.plans import current as cur_jobs
 from pagewright.plans import fold as fold_jobs
 from pagewright.plans import ingest as ingest_jobs
@@ -82,3 +83,20 @@ def test_merge_reads_and_shuffles_the_stored_table_once(spark, sf_dir):
     p = plan(merge_current(spark.read.parquet(stored_path), landing.filter(~(F.col("_ingested_at") < cutoff))))
     assert p.count("Scan parquet  (") == 2 and p.count("Exchange (") == 1
     assert "WindowGroupLimit" in p
+
+
+def test_top_parents_are_broadcast_past_their_children(spark, sf_dir):
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(up_jobs.top_parents_by_children(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+
+
+def test_top_parents_without_children_stay(spark):
+    # Made-up rows: one parent with two threads, one without.
+    parents = spark.createDataFrame([("a",), ("b",)], "id string")
+    threads = spark.createDataFrame([("a", "t1", None), ("a", "t2", None)], "incident_id string, thread_id string, created_at timestamp")
+    found = {(r["rank"], r["id"], r["children"], r["thread_id"]) for r in top_parents_by_children(parents, threads, k=2).collect()}
+    assert found == {(1, "a", 2, "t1"), (1, "a", 2, "t2"), (2, "b", 0, None)}
