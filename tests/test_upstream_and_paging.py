@@ -209,3 +209,16 @@ def test_second_source_needs_only_a_spec(spark, sf_dir):
     assert sorted(r["reason"] or "ok" for r in parsed.collect()) == ["bad_row", "ok"]
     rows = rec.landing_rows(parsed, F.lit(None).cast("timestamp"), spec).collect()
     assert sorted((r["key"], r["value"]) for r in rows) == [("SH1", 5), ("SH2", None)]
+
+
+def test_specs_must_be_one_whole_json_object(spark):
+    # Made-up specs; a null list counts as absent.
+    specs = {"{'incident_ids':['a']}": "malformed_spec", '{"incident_ids":["a"]} x': "malformed_spec",
+             '{"incident_ids":["a"]}]': "malformed_spec", '["a"]': "malformed_spec", '{"incident_ids":"a"}': "not_a_list",
+             '{"incident_ids":null,"order_ids":["b"]}': None, '{"incident_ids":null}': "no_keys"}
+    from pagewright.operators.paging import check_page_limits, resolve_requests
+    requests = spark.createDataFrame([("casebook", s) for s in specs], "source string, query_spec string")
+    assert {r["query_spec"]: r["error"] for r in resolve_requests(requests).collect()} == specs
+    pages = spark.createDataFrame([(s, s) for s in specs], "job_id string, page_payload string")
+    bad = {r["job_id"] for r in check_page_limits(pages).collect() if r["error"] == "bad_payload"}
+    assert bad == {s for s, e in specs.items() if e == "malformed_spec"}
