@@ -65,13 +65,17 @@ def _fits(e: Column, spec: SourceSpec) -> Column:
 
 
 def parse_pages(raw_pages: DataFrame, spec: SourceSpec = CASEBOOK) -> DataFrame:
-    """Stored pages of one source with their parsed records and rejection reason.
+    """Stored pages of one source with their parsed records and rejection reason."""
+    return parse_bodies(of_source(raw_pages, spec.name).select("raw_uri", "body"), spec)
+
+
+def parse_bodies(pages: DataFrame, spec: SourceSpec = CASEBOOK) -> DataFrame:
+    """Read every ``body`` in the format of one source.
 
     Adds ``records`` (null when absent, null or unparseable) and ``reason``
     (null for a loadable page; otherwise the first of ``invalid_utf8``,
     ``malformed_json``, ``bad_row``).
     """
-    pages = of_source(raw_pages, spec.name)
     text = body_text(F.col("body"))
     as_object = json_object(text)
     records = _records(text, spec)
@@ -81,7 +85,7 @@ def parse_pages(raw_pages: DataFrame, spec: SourceSpec = CASEBOOK) -> DataFrame:
     reason = (F.when(text.isNull(), INVALID_UTF8)
               .when(as_object.isNull(), MALFORMED_JSON)
               .when(unreadable | any_bad, BAD_ROW))
-    return pages.select("raw_uri", "body", records.alias("records"), reason.alias("reason"))
+    return pages.select("*", records.alias("records"), reason.alias("reason"))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:

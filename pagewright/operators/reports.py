@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagewright.functions.ordering import numbered
 from pagewright.operators.ledger import apply_controls, expired_leases, ts
 
 
@@ -178,8 +179,11 @@ def error_frequencies(ledger: DataFrame) -> DataFrame:
     """Last errors of unfinished and dead pages, ranked within each source."""
     counts = (ledger.filter((F.col("status") != "done") & F.col("last_error").isNotNull())
               .groupBy("source", "last_error").agg(_count().alias("pages")))
-    w = Window.partitionBy("source").orderBy(F.col("pages").desc(), F.col("last_error").asc())
-    return counts.withColumn("rank", F.row_number().over(w))
+    # A source may have any number of different errors, so none is ranked in one task.
+    placed = numbered(counts, [F.col("source"), F.col("pages").desc(), F.col("last_error")])
+    first = placed.groupBy(F.col("source").alias("of")).agg(F.min("position").alias("first"))
+    return placed.join(first, F.col("source").eqNullSafe(F.col("of"))).select(
+        "source", "last_error", "pages", (F.col("position") - F.col("first") + 1).cast("int").alias("rank"))
 
 
 def check_constraints(ledger: DataFrame, thread: DataFrame, incident: DataFrame,

@@ -10,13 +10,14 @@ from pyspark.sql import types as T
 
 from pagewright.operators import records as rec
 from pagewright.session import new_work_dir
-from pagewright.sources.spec import CASEBOOK
+from pagewright.sources.spec import CASEBOOK, SourceSpec
 from pagewright.sources.tables import read_table
 
 REPLAY_INGESTED_AT = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
 
 
-def replay_pages(raw_pages: DataFrame, out_dir: str, ingested_at: dt.datetime) -> DataFrame:
+def replay_pages(raw_pages: DataFrame, out_dir: str, ingested_at: dt.datetime,
+                 spec: SourceSpec = CASEBOOK) -> DataFrame:
     """Parse stored pages once, quarantine the rejected ones, append the rest to landing.
 
     One parse, one write: loaded records and quarantined pages land in the
@@ -25,14 +26,14 @@ def replay_pages(raw_pages: DataFrame, out_dir: str, ingested_at: dt.datetime) -
     rows.
     """
     spark = raw_pages.sparkSession
-    outcomes = rec.replay_outcomes(rec.parse_pages(raw_pages), ingested_at)
+    outcomes = rec.replay_outcomes(rec.parse_pages(raw_pages, spec), ingested_at, spec)
     (outcomes.withColumn("ingest_date", F.to_date("_ingested_at"))
      .write.partitionBy("outcome", "ingest_date").parquet(f"{out_dir}/replay"))
-    schema = T.StructType(list(CASEBOOK.landing_schema().fields)
+    schema = T.StructType(list(spec.landing_schema().fields)
                           + [T.StructField("reason", T.StringType()), T.StructField("outcome", T.StringType())])
     # Filtered by partition, not by path: there may be no loadable page at all.
     outcomes = spark.read.schema(schema).parquet(f"{out_dir}/replay")
-    return outcomes.where("outcome = 'loaded'").select(*CASEBOOK.landing_columns)
+    return outcomes.where("outcome = 'loaded'").select(*spec.landing_columns)
 
 
 def replay_raw(spark: SparkSession, root: str, ingested_at: dt.datetime = REPLAY_INGESTED_AT) -> DataFrame:

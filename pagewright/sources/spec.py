@@ -129,6 +129,12 @@ CASEBOOK = SourceSpec(
 
 SOURCES = {CASEBOOK.name: CASEBOOK}
 
+# Sources that deliver plain items. Their stored pages can be loaded; collect calls cannot name them.
+ITEM_FIELDS = (ExportField("key", "key", "parent", _S), ExportField("value", "value", "parent", _L))
+SHIPDESK, PAYDESK = ITEM_SOURCES = tuple(
+    SourceSpec(name=name, key_fields=(), parent_key_columns={}, fields=ITEM_FIELDS, array_field="items", parent_id="key")
+    for name in ("shipdesk", "paydesk"))
+
 
 def get_source(name: str) -> SourceSpec:
     """Look a source up by its exact name."""
