@@ -18,6 +18,8 @@ from pagewright.sources.tables import read_table
 
 #: Mean probability below which no language is accepted.
 MIN_LANGUAGE_SCORE = 0.35
+#: Words of a document, in percent, that must be left when its common lines go.
+MIN_WORDS_LEFT = 10
 
 
 def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
@@ -40,10 +42,23 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return named.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a ``_key`` of id and text together, null where the id is."""
+    return docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+
+
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more share; those left without a word go."""
-    return _with_text(lines.drop_common_lines(docs, min_docs=10), "text", docs.columns).where(
-        F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    """Documents without the lines that ten or more share; those without a word go.
+
+    Exact and near copies of a text count as one document: their lines are no
+    boilerplate, and near-duplicate removal needs them to keep one copy whole.
+    For the same reason a document made of common lines alone is left as it is.
+    """
+    keyed = _keyed(docs)
+    copies = near_dup.near_duplicates(keyed, shingle=5, percent=80, id_col="_key")
+    groups = copies.where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id"))
+    left = lines.drop_common_lines(keyed, min_docs=10, id_col="_key", groups=groups, min_left=MIN_WORDS_LEFT)
+    return _with_text(left, "text", docs.columns).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
