@@ -134,14 +134,15 @@ def pooled(texts: list[bytes], w: Weights) -> np.ndarray:
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 500) -> tuple[list[str], Weights]:
     """Languages and weights learned from at most ``per_language`` texts of each language.
 
-    The sample is chosen by a hash of the text; of each chosen text four
-    windows are used. Rows without text or language are left out.
+    The sample is chosen by a hash of the text, and copies of a text count
+    once; of each chosen text four windows are used. Rows without text or
+    language are left out.
     """
     length = 4 * WINDOW
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("h")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     start = F.pmod("h", F.greatest(F.length("text") - length, F.lit(1))).cast("int") + 1
-    sample = (rows.select("lang", "h", F.substring("text", start, F.lit(length)).alias("part"))
+    sample = (rows.select("lang", "h", F.substring("text", start, F.lit(length)).alias("part")).distinct()
               .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h", "part")))
               .where(F.col("n") <= per_language).orderBy("lang", "n").collect())
     languages = sorted({row.lang for row in sample})

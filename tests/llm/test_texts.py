@@ -134,6 +134,15 @@ def test_personal_data_in_other_forms_is_added(spark):
     assert not re.search(r"555|@", row.redacted)
 
 
+def test_copies_of_a_text_take_one_place_in_the_language_sample(spark, monkeypatch):
+    texts = spark.createDataFrame([(f"text number {i}",) for i in range(20)], "text string")
+    first = texts.orderBy(F.xxhash64("text")).first().text
+    copies = spark.range(30).select(F.lit(first).alias("text"))
+    monkeypatch.setattr(language, "train", lambda windows, labels, n: windows)
+    windows = language.fit(texts.union(copies).withColumn("lang", F.lit("en")), per_language=10)[1]
+    assert len(windows) == len(np.unique(windows, axis=0)) == 10
+
+
 def test_language_of_held_out_texts(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     learned, other = docs.where("doc_id % 3 = 0"), docs.where("doc_id % 3 = 1")
