@@ -35,6 +35,10 @@ CARD = re.compile(rb"(?<![0-9])[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]")
 SIGN = re.compile(rb"[0-9@]+")
 SPACE = re.compile(rb"[\x20\t-\r]")
+#: Bytes of a chunk that is scored as it is; longer ones are scored in parts.
+LONG = 100
+PART = re.compile(rb"[A-Za-z0-9@._%+()-]+")
+NUMBER = re.compile(rb"[0-9+(][0-9+().-]*")
 
 Span = tuple[str, int, int]
 
@@ -203,19 +207,42 @@ def stretches(text: bytes) -> list[list[tuple[int, int]]]:
     return found
 
 
+def parts(text: bytes, start: int, end: int) -> list[tuple[int, int]]:
+    """The chunk itself, or of a long one the parts that can be an entity or begin or end one.
+
+    These are runs of the characters that entities consist of. Of a run that is
+    long itself only the numbers count: addresses of any length are found by
+    pattern, and the other kinds have at least four digits.
+    """
+    if end - start <= LONG:
+        return [(start, end)]
+    found = []
+    for part in PART.finditer(text, start, end):
+        if part.end() - part.start() > LONG:
+            found += [n.span() for n in NUMBER.finditer(text, *part.span())
+                      if len(digits(n[0])) >= 4 or n.start() == start or n.end() == end]
+        elif SIGN.search(part[0]):
+            found.append(part.span())
+    return found
+
+
 def find_personal_data(text: bytes, field: SpanField) -> tuple[list[Span], list[Span]]:
     """Spans of the patterns, and those that the field adds beside them."""
     base = by_pattern(text)
-    added = []
+    added, at = [], 0
     for chunks in stretches(text):
-        # Chunks that a pattern has explained are settled and part the stretch.
-        runs: list[list[tuple[int, int]]] = [[]]
-        for start, end in chunks:
-            if any(s < end and start < e for _, s, e in base):
-                runs.append([])
-            elif end - start <= 100:
+        # Chunks that a pattern has explained are settled. They part the stretch, as does all that is not scored.
+        runs: list[list[tuple[int, int]]] = []
+        for start, end in (part for chunk in chunks for part in parts(text, *chunk)):
+            while at < len(base) and base[at][2] <= start:
+                at += 1
+            if at < len(base) and base[at][1] < end:
+                continue
+            if runs and text[runs[-1][-1][1]:start] == b" ":
                 runs[-1].append((start, end))
-        for run in filter(None, runs):
+            else:
+                runs.append([(start, end)])
+        for run in runs:
             for kind, i, j in field.best([text[s:e].strip(b".,;:!?#*$%&\"'") for s, e in run]):
                 start, end = run[i][0], run[j - 1][1]
                 whole = text[start:end]

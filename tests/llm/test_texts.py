@@ -143,6 +143,21 @@ def test_copies_of_a_text_take_one_place_in_the_language_sample(spark, monkeypat
     assert len(windows) == len(np.unique(windows, axis=0)) == 10
 
 
+def test_personal_data_in_long_runs_without_blanks():
+    # Made-up numbers.
+    field = personal_data.train()
+
+    def added(text):
+        return [text.encode()[s:e].decode() for _, s, e in personal_data.find_personal_data(text.encode(), field)[1]]
+
+    filler = '"name":"someone","colour":"blue",' * 4
+    assert added(f'{{{filler}"mail":"a.b@c.example","tel":"279-555-0216",{filler}"n":12}}') == ["279-555-0216"]
+    assert added("文" * 40 + "279-555-0216" + "文" * 40) == ["279-555-0216"]
+    assert added("x" * 120 + "279-555-0216" + "x" * 120) == ["279-555-0216"]
+    assert added(f'{{{filler}"tel":"(279) 555-0216",{filler}"n":12}}') == ["(279) 555-0216"]
+    assert not any("y" in found for found in added(f"(279) {'y' * 120}1 555-0216")), "no entity reaches over other text"
+
+
 def test_language_of_held_out_texts(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     learned, other = docs.where("doc_id % 3 = 0"), docs.where("doc_id % 3 = 1")
