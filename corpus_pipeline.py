@@ -64,12 +64,16 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Rows that share an id are told apart by their texts, so a text goes only
+    where a near duplicate of it stays. Rows without an id all stay.
     """
-    found = near_dup.near_duplicates(docs, shingle=5, percent=80)
-    others = found.where("doc_id != component_id").select("doc_id")
-    named = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    keyed = _keyed(docs)
+    named = keyed.where("_key is not null")
+    found = near_dup.near_duplicates(named, shingle=5, percent=80, id_col="_key")
+    first = (found.select(F.col("doc_id").alias("_key"), "component_id").distinct().join(named.select("_key", "doc_id"), "_key").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key"))
+    kept = named.join(first, "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.unionByName(keyed.where("_key is null")).select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

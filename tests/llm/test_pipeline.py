@@ -31,3 +31,11 @@ def test_documents_of_common_lines_alone_are_left_whole(spark):
     rows += [(50 + i, "\n".join(pool[(i + 5 * k) % 12] for k in range(6))) for i in range(12)]
     found = cleaned(spark, rows)
     assert found and all(found[i] == text for i, text in rows if i in found)
+
+
+def test_other_texts_of_a_repeated_id_stay(spark):
+    one, two, three = (words(name, 30) for name in ("one", "two", "three"))
+    rows = [(1, one), (1, two), (1, two), (2, two + " more"), (3, three), (0, three), (None, one), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted([(1, one), (1, two), (0, three), (None, one), (None, one)], key=repr)
