@@ -7,7 +7,9 @@ piece twice are dissolved, and the displaced pieces go where they fit best.
 Pieces are dealt at random into lots of bounded size; several islands evolve
 each lot, and their best packings migrate to the next island between epochs.
 A lot whose packing reaches the lower bound (total length over capacity,
-rounded up) is done.
+rounded up) is done. The emptiest bins of all lots are then dealt into fewer
+lots and packed again, until a single lot is left, so partly filled bins do not
+add up with the number of lots.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import zlib
 from random import Random
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -26,6 +28,8 @@ from pagewright.llm.tokens import byte_encoder
 #: Pieces of a lot on average, islands per lot, epochs between migrations.
 LOT, ISLANDS, EPOCHS = 4000, 2, 2
 POPULATION, OFFSPRING = 4, 12
+#: Pieces in the emptiest bins of a lot that are packed again with those of other lots.
+REPACKED = 100
 
 Packing = list[list[int]]
 
@@ -81,7 +85,9 @@ def cross(lengths: list[int], mother: Packing, father: Packing, capacity: int, r
 def evolve(lengths: list[int], elites: list[Packing], capacity: int, rng: Random) -> Packing:
     """The best packing found from the given elites and new random ones."""
     bound = -(-sum(lengths) // capacity)
-    population = list(elites) or [fit_best(lengths, list(range(len(lengths))), [], capacity)]
+    population = list(elites)
+    if len(population) < 2:
+        population.append(fit_best(lengths, list(range(len(lengths))), [], capacity))
     score = lambda bins: fitness(lengths, bins, capacity)
     best = max(population, key=score)
     while len(best) > bound and len(population) < POPULATION:
@@ -135,6 +141,44 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, length_col: str = "leng
     rows = stage(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()), "pieces")
     short = rows.where(F.col(length_col) < capacity)
     n_lots = -(-short.count() // LOT) or 1
+    item = F.struct("_row", F.col(length_col).cast("int").alias("length"))
+    lots = (short.groupBy(F.pmod(F.xxhash64("_row"), F.lit(n_lots)).alias("lot")).agg(F.sort_array(F.collect_list(item)).alias("items"))
+            .withColumn("elites", F.lit(None).cast("array<array<array<int>>>")))
+    bins = _packed(lots, capacity)
+    settled = []
+    while n_lots > 1:
+        bins = stage(bins, "bins")
+        by_fill = Window.partitionBy("lot").orderBy(_filled("bin"), F.col("bin")[0]["_row"])
+        ranked = bins.withColumn("before", F.sum(F.size("bin")).over(by_fill) - F.size("bin"))
+        settled.append(ranked.where(F.col("before") >= REPACKED).select("lot", "bin"))
+        emptiest = ranked.where(F.col("before") < REPACKED)
+        n_lots = min(n_lots - 1, -(-emptiest.agg(F.sum(F.size("bin"))).first()[0] // LOT))
+        bins = _packed(_dealt_again(emptiest, n_lots), capacity)
+    for some in settled:
+        bins = bins.unionByName(some)
+    placed = (bins.select(F.col("bin")[0]["_row"].alias("sequence_id"), "bin", F.posexplode("bin").alias("at", "item"))
+              .select(F.col("item._row").alias("_row"), "sequence_id", _filled(F.slice("bin", 1, F.col("at"))).cast("long").alias("offset")))
+    full = rows.where(F.col(length_col) >= capacity).withColumns({"sequence_id": F.col("_row"), "offset": F.lit(0).cast("long")})
+    return short.join(placed, "_row").unionByName(full).drop("_row")
+
+
+def _filled(items: Column | str) -> Column:
+    """Total length of an array of items."""
+    return F.aggregate(items, F.lit(0), lambda total, item: total + item["length"])
+
+
+def _dealt_again(bins: DataFrame, n_lots: int) -> DataFrame:
+    """Lots of whole bins, with these bins as the packing to go on from."""
+    lots = (bins.groupBy(F.pmod(F.xxhash64(F.col("bin")[0]["_row"]), F.lit(n_lots)).alias("lot"))
+            .agg(F.sort_array(F.collect_list("bin")).alias("bins")))
+    # Items are numbered through all bins of the lot; each bin starts where the one before it ended.
+    starts = F.aggregate("bins", F.array(F.lit(0)), lambda ends, b: F.concat(ends, F.array(F.element_at(ends, -1) + F.size(b))))
+    numbers = F.transform("bins", lambda b, k: F.sequence(F.col("starts")[k], F.col("starts")[k] + F.size(b) - 1))
+    return lots.withColumn("starts", starts).select("lot", F.flatten("bins").alias("items"), F.array(numbers).alias("elites"))
+
+
+def _packed(lots: DataFrame, capacity: int) -> DataFrame:
+    """``lot, bin`` of the best packing of each lot, a bin being an array of its items."""
 
     def improve(lots: pa.Array, islands: pa.Array, lengths: pa.Array, elites: pa.Array) -> pa.Array:
         out = []
@@ -144,10 +188,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, length_col: str = "leng
         return pa.array(out, pa.struct([("n", pa.int32()), ("bins", pa.list_(pa.list_(pa.int32())))]))
 
     evolved = arrow_udf(improve, "n int, bins array<array<int>>")
-    lots = (short.groupBy(F.pmod(F.xxhash64("_row"), F.lit(n_lots)).alias("lot"))
-            .agg(F.sort_array(F.collect_list(F.struct("_row", F.col(length_col).cast("int").alias("length")))).alias("items")))
     islands = F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island")
-    state = lots.select("lot", "items", islands, F.lit(None).cast("array<array<array<int>>>").alias("elites"))
+    state = lots.select("lot", "items", islands, "elites")
     for epoch in range(EPOCHS):
         state = state.repartition("lot", "island").select(
             "lot", "items", "island", evolved("lot", "island", F.col("items.length"), "elites").alias("best"))
@@ -160,10 +202,5 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, length_col: str = "leng
                          F.col("all")[F.col("island")]["best"]["bins"],
                          F.col("all")[F.pmod(F.col("island") - 1, F.lit(ISLANDS))]["best"]["bins"]).alias("elites")))
     best = state.groupBy("lot").agg(F.min_by(F.struct("items", "best"), F.struct("best.n", "island")).alias("b"))
-    placed = (best.select("b.items", F.explode("b.best.bins").alias("bin"))
-              .select(F.transform("bin", lambda i: F.col("items")[i]).alias("bin"))
-              .select(F.col("bin")[0]["_row"].alias("sequence_id"), "bin", F.posexplode("bin").alias("at", "item"))
-              .select(F.col("item._row").alias("_row"), "sequence_id",
-                      F.aggregate(F.slice("bin", 1, F.col("at")), F.lit(0), lambda a, x: a + x["length"]).cast("long").alias("offset")))
-    full = rows.where(F.col(length_col) >= capacity).withColumns({"sequence_id": F.col("_row"), "offset": F.lit(0).cast("long")})
-    return short.join(placed, "_row").unionByName(full).drop("_row")
+    return (best.select("lot", "b.items", F.explode("b.best.bins").alias("bin"))
+            .select("lot", F.transform("bin", lambda i: F.col("items")[i]).alias("bin")))

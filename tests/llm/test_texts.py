@@ -93,6 +93,16 @@ def test_packing_is_gapless_and_near_the_bound(spark):
     assert packed.sequence_id.nunique() <= 1.02 * packed.length.sum() / 1024
 
 
+def test_lots_do_not_add_partly_filled_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "LOT", 300)
+    rows = spark.range(6000).select(F.col("id").alias("doc_id"), (F.pmod(F.xxhash64("id"), F.lit(300)) + 1).alias("length"))
+    packed = packing.pack_pieces(rows).toPandas().sort_values(["sequence_id", "offset"])
+    lengths = packed.groupby("sequence_id").length
+    assert sorted(packed.doc_id) == list(range(6000)) and lengths.sum().max() <= 1024
+    assert (packed.offset == lengths.cumsum() - packed.length).all()
+    assert packed.sequence_id.nunique() <= -(-packed.length.sum() // 1024) + 1
+
+
 def test_only_long_documents_are_cut(docs):
     path = vocabulary_path("byte_bpe_50k.json")
     pieces = packing.cut_pieces(docs.where("doc_id = 8"), path).orderBy("piece").collect()
