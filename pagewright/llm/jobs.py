@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pagewright.llm import bpe, language, lines, near_dup, packing, personal_data, quality, secrets, spans, token_store, top_k
+from pagewright.llm import (alignment, bpe, compression, language, lines, near_dup, packing, personal_data, quality, secrets, spans, token_store,
+                            top_k)
+from pagewright.llm.staging import stage
 from pagewright.llm.tokens import vocabulary_path
 from pagewright.sources.tables import read_table
 
@@ -104,3 +106,19 @@ def personal_data_scan(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *[spans.count_kind("base_spans", kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
         F.sha2(spans.joined("base_spans"), 256).alias("base_sha256"), spans.joined("spans").alias("spans"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learned from the labels that are not held out."""
+    docs = read_table(spark, root, "documents")
+    model = compression.fit(docs, read_table(spark, root, "labels").where(~held_out()))
+    return compression.score_quality(docs.select("doc_id", "text", held_out().alias("held_out")), model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens in two vocabularies, linked where they cover the same bytes."""
+    aligned = alignment.align_tokens(read_table(spark, root, "documents"), vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return alignment.count_links(stage(aligned.select("*", digest).drop("groups"), "aligned")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
