@@ -9,10 +9,9 @@ bounded sample of labelled texts.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -22,7 +21,9 @@ from pagewright.llm.staging import whole_texts
 UNKNOWN = "und"
 #: Bytes per window, state size per direction, windows computed together.
 WINDOW, STATE, LANES = 64, 8, 4096
-LETTER = re.compile(r"[^\W\d_]")
+#: Parts of a language that its sample is first drawn from.
+PARTS = 64
+LETTER = regex.compile(r"\p{L}")
 
 Weights = dict[str, np.ndarray]
 
@@ -142,9 +143,12 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("h")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     start = F.pmod("h", F.greatest(F.length("text") - length, F.lit(1))).cast("int") + 1
+    first = Window.orderBy("h", "part")
+    # Ranked within parts of a language before the whole of it, so that no task reads all its texts.
     sample = (rows.select("lang", "h", F.substring("text", start, F.lit(length)).alias("part")).distinct()
-              .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h", "part")))
-              .where(F.col("n") <= per_language).orderBy("lang", "n").collect())
+              .withColumn("n", F.row_number().over(first.partitionBy("lang", F.pmod("h", F.lit(PARTS))))).where(F.col("n") <= per_language)
+              .withColumn("n", F.row_number().over(first.partitionBy("lang"))).where(F.col("n") <= per_language)
+              .orderBy("lang", "n").collect())
     languages = sorted({row.lang for row in sample})
     parts, labels = [], []
     for row in sample:

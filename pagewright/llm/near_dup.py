@@ -18,6 +18,7 @@ outside the bulk are then compared with every block.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -39,6 +40,9 @@ BYTE_CODES = _rng.integers(0, 1 << 64, 256, np.uint64)
 MULTIPLIERS = _rng.integers(0, 1 << 64, N_HASHES, np.uint64) | np.uint64(1)
 OFFSETS = _rng.integers(0, 1 << 64, N_HASHES, np.uint64)
 POWER = 0x9E3779B97F4A7C15
+#: Bytes of a long text whose words are coded at once.
+PART = 1 << 18
+SPACE = re.compile(rb"[\x20\t-\r]")
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
@@ -57,6 +61,18 @@ def mixed(codes: np.ndarray) -> np.ndarray:
 
 def word_codes(text: bytes) -> np.ndarray:
     """A 64-bit code of every white-space delimited word, with A-Z in lower case."""
+    codes, start = [], 0
+    while len(text) - start > PART:
+        gap = SPACE.search(text, start + PART)
+        if not gap:
+            break
+        codes.append(_word_codes(text[start:gap.start()]))
+        start = gap.start()
+    codes.append(_word_codes(text[start:]))
+    return np.concatenate(codes) if start else codes[0]
+
+
+def _word_codes(text: bytes) -> np.ndarray:
     signs = np.frombuffer(text.lower() + b" ", np.uint8)
     space = IS_SPACE[signs]
     starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))

@@ -106,9 +106,11 @@ def evolve(lengths: list[int], elites: list[Packing], capacity: int, rng: Random
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
-               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+               id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Token pieces of every document: ``doc_id, piece, start, length, ids_crc32``.
 
+    With ``with_ids`` also ``ids``, as little-endian unsigned 32-bit integers.
+
     A document is its ids followed by ``end_id`` (a null or empty text is
     ``end_id`` alone). One longer than ``capacity`` is cut into pieces of that
     length, of which the first may be shorter. One set of rows per document row.
@@ -122,12 +124,13 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: in
             n = len(ids) // 4
             first = n - (n - 1) // capacity * capacity
             starts = [0, *range(first, n, capacity)]
-            out.append([{"piece": k, "start": s, "length": e - s, "ids_crc32": zlib.crc32(ids[4 * s:4 * e])}
+            out.append([{"piece": k, "start": s, "length": e - s, "ids_crc32": zlib.crc32(ids[4 * s:4 * e]), "ids": ids[4 * s:4 * e]}
                         for k, (s, e) in enumerate(zip(starts, [*starts[1:], n]))])
-        return pa.array(out, pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()),
-                                                 ("length", pa.int64()), ("ids_crc32", pa.int64())])))
+        columns = [("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())]
+        return pa.array(out, pa.list_(pa.struct(columns if with_ids else columns[:-1])))
 
-    pieces = arrow_udf(cut, "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>")
+    ids_column = ", ids: binary" if with_ids else ""
+    pieces = arrow_udf(cut, f"array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint{ids_column}>>")
     return whole_texts(docs).select(F.col(id_col).alias("doc_id"), F.explode(pieces(F.col(text_col))).alias("p")).select("doc_id", "p.*")
 
 
@@ -181,11 +184,12 @@ def _packed(lots: DataFrame, capacity: int) -> DataFrame:
     """``lot, bin`` of the best packing of each lot, a bin being an array of its items."""
 
     def improve(lots: pa.Array, islands: pa.Array, lengths: pa.Array, elites: pa.Array) -> pa.Array:
-        out = []
-        for lot, island, some, given in zip(*(a.to_pylist() for a in (lots, islands, lengths, elites)), strict=True):
+        kind, out = pa.struct([("n", pa.int32()), ("bins", pa.list_(pa.list_(pa.int32())))]), []
+        for row in range(len(lots)):  # one lot at a time as Python lists
+            lot, island, some, given = (column[row].as_py() for column in (lots, islands, lengths, elites))
             best = evolve(some, given or [], capacity, Random(lot * ISLANDS + island))
-            out.append({"n": len(best), "bins": best})
-        return pa.array(out, pa.struct([("n", pa.int32()), ("bins", pa.list_(pa.list_(pa.int32())))]))
+            out.append(pa.array([{"n": len(best), "bins": best}], kind))
+        return pa.concat_arrays(out) if out else pa.array([], kind)
 
     evolved = arrow_udf(improve, "n int, bins array<array<int>>")
     islands = F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island")
@@ -202,5 +206,6 @@ def _packed(lots: DataFrame, capacity: int) -> DataFrame:
                          F.col("all")[F.col("island")]["best"]["bins"],
                          F.col("all")[F.pmod(F.col("island") - 1, F.lit(ISLANDS))]["best"]["bins"]).alias("elites")))
     best = state.groupBy("lot").agg(F.min_by(F.struct("items", "best"), F.struct("best.n", "island")).alias("b"))
-    return (best.select("lot", "b.items", F.explode("b.best.bins").alias("bin"))
-            .select("lot", F.transform("bin", lambda i: F.col("items")[i]).alias("bin")))
+    # Items take their places before the bins become rows, so no row carries all items of its lot.
+    bins = F.transform("b.best.bins", lambda b: F.transform(b, lambda i: F.col("b.items")[i]))
+    return best.select("lot", F.explode(bins).alias("bin"))

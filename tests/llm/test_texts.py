@@ -175,3 +175,27 @@ def test_language_of_held_out_texts(spark, sf_dir):
     assert named.where("lang_pred = lang").count() >= 0.97 * named.count()
     odd = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string")
     assert {r.lang_pred for r in language.identify(odd, language.fit(learned)).collect()} == {"und"}
+
+
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(["½ 12", "²①Ⅷ", "é", "12"])], "doc_id long, text string")
+    model = language.fit(spark.createDataFrame([("some words here", "en"), ("des mots ici", "fr")], "text string, lang string"))
+    assert [r.lang_pred == "und" for r in language.identify(docs, model).orderBy("doc_id").collect()] == [True, True, False, True]
+
+
+def test_long_texts_are_coded_in_parts(monkeypatch):
+    from pagewright.llm import near_dup
+    text = b" ".join(b"word%d" % i for i in range(500)) + b"  Last\t"
+    whole = near_dup.word_codes(text)
+    monkeypatch.setattr(near_dup, "PART", 64)
+    assert np.array_equal(near_dup.word_codes(text), whole) and len(whole) == 501
+
+
+def test_long_texts_are_encoded_in_pieces(docs, monkeypatch):
+    path = vocabulary_path("word_bpe_49k.json")
+    text = "".join(f"word{i} it's <|endoftext|> {i}% " for i in range(300))
+    monkeypatch.setattr(bpe, "AT_ONCE", 100)
+    encoder = bpe.word_encoder(path)
+    assert len(list(bpe.pieces(text))) > 50 and "".join(bpe.pieces(text)) == text
+    ids = b"".join(ids for ids, _ in encoder.encode(list(bpe.pieces(text))))
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
