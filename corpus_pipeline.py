@@ -83,8 +83,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of all documents in sequences of at most 1024 tokens."""
-    return packing.pack_pieces(packing.cut_pieces(docs, vocabulary_path("byte_bpe_50k.json")))
+    """Token pieces of all documents, with their ids, in sequences of at most 1024 tokens."""
+    return packing.pack_pieces(packing.cut_pieces(docs, vocabulary_path("byte_bpe_50k.json"), with_ids=True))
 
 
 STAGES = [
