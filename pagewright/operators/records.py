@@ -6,9 +6,9 @@ an id, holds a value that does not fit the landing type, or carries a key
 the landing schema does not know. Loadable pages give one landing row per
 record with lineage taken from the object path.
 
-Each body is parsed natively into ``array<map<string,variant>>``, so every key
-and the JSON type of its value survive; the checks are higher-order functions
-over that array, so validating and flattening a page needs no shuffle.
+Each body is parsed natively into records of variants, so the JSON type of every
+value survives, and each value is brought into its landing type once. The checks
+are higher-order functions over a page's records, so they need no shuffle.
 """
 
 from __future__ import annotations
@@ -28,11 +28,16 @@ MALFORMED_JSON = "malformed_json"
 BAD_ROW = "bad_row"
 
 
-def _records(text: Column, spec: SourceSpec) -> Column:
+def _records(text: Column, spec: SourceSpec, record: T.DataType) -> Column:
     """The records of a body: null when absent, null or not a list of objects."""
-    schema = T.StructType([T.StructField(
-        spec.array_field, T.ArrayType(T.MapType(T.StringType(), T.VariantType())))])
-    return F.from_json(text, schema, STRICT)[spec.array_field]
+    return F.from_json(text, T.StructType([T.StructField(spec.array_field, T.ArrayType(record))]), STRICT)[spec.array_field]
+
+
+def _unknown_keys(text: Column, spec: SourceSpec) -> Column:
+    """For each record of a body, its keys that the landing schema does not know."""
+    known = F.array(*[F.lit(k) for k in spec.export_keys])
+    records = _records(text, spec, T.MapType(T.StringType(), T.StringType()))
+    return F.transform(records, lambda e: F.array_except(F.map_keys(e), known))
 
 
 def _absent(value: Column) -> Column:
@@ -47,21 +52,27 @@ def conform(value: Column, dtype: T.DataType) -> Column:
     text. Nothing is rounded, and no type stands in for another.
     """
     kind = F.schema_of_variant(value)
-    as_text = F.try_variant_get(value, "$", "string")
     if isinstance(dtype, T.TimestampType):
-        return F.when((kind == "STRING") & as_text.rlike(r"^\d{4}-\d\d-\d\d"), as_text.try_cast(dtype))
-    kinds = {T.StringType: "STRING", T.BooleanType: "BOOLEAN", T.LongType: "BIGINT",
-             T.DecimalType: r"BIGINT|DECIMAL\(\d+,0\)"}
-    return F.when(kind.rlike(f"^({kinds[type(dtype)]})$"), F.try_variant_get(value, "$", dtype.simpleString()))
+        text = F.try_variant_get(value, "$", "string")
+        return F.when((kind == "STRING") & text.rlike(r"^\d{4}-\d\d-\d\d"), text.try_cast(dtype))
+    if isinstance(dtype, (T.LongType, T.DecimalType)):
+        # 5.0 is kept as the decimal 5 and is whole; 1e3 is not an exact number.
+        fits = (kind == "BIGINT") | (kind.startswith("DECIMAL(") & kind.endswith(",0)"))
+    else:
+        fits = kind == {T.StringType: "STRING", T.BooleanType: "BOOLEAN"}[type(dtype)]
+    return F.when(fits, F.try_variant_get(value, "$", dtype.simpleString()))
 
 
-def _fits(e: Column, spec: SourceSpec) -> Column:
-    ok = ~_absent(e[spec.parent_id])
-    known = F.array(*[F.lit(k) for k in spec.export_keys])
-    ok = ok & (F.size(F.array_except(F.map_keys(e), known)) == 0)
-    for f in spec.fields:
-        ok = ok & (_absent(e[f.key]) | conform(e[f.key], f.dtype).isNotNull())
-    return ok
+def _conformed(record: Column, spec: SourceSpec) -> Column:
+    """A record in its landing types, with the number of values that it gave."""
+    given = sum(((~_absent(record[f.key])).cast("int") for f in spec.fields), F.lit(0))
+    return F.struct(*[conform(record[f.key], f.dtype).alias(f.landing) for f in spec.fields], given.alias("__given"))
+
+
+def _misfit(record: Column, spec: SourceSpec) -> Column:
+    """Whether a conformed record lacks its id or has lost a value that did not fit."""
+    kept = sum((record[f.landing].isNotNull().cast("int") for f in spec.fields), F.lit(0))
+    return F.coalesce(record[spec.parent_id].isNull() | (record["__given"] != kept), F.lit(True))
 
 
 def parse_pages(raw_pages: DataFrame, spec: SourceSpec = CASEBOOK) -> DataFrame:
@@ -72,29 +83,31 @@ def parse_pages(raw_pages: DataFrame, spec: SourceSpec = CASEBOOK) -> DataFrame:
 def parse_bodies(pages: DataFrame, spec: SourceSpec = CASEBOOK) -> DataFrame:
     """Read every ``body`` in the format of one source.
 
-    Adds ``records`` (null when absent, null or unparseable) and ``reason``
+    Adds ``records`` in their landing types (null when absent, null or unparseable) and ``reason``
     (null for a loadable page; otherwise the first of ``invalid_utf8``,
     ``malformed_json``, ``bad_row``).
     """
     text = body_text(F.col("body"))
-    as_object = json_object(text)
-    records = _records(text, spec)
-    present = as_object[spec.array_field].isNotNull()
-    unreadable = present & records.isNull()
-    any_bad = F.coalesce(F.exists(records, lambda e: ~F.coalesce(_fits(e, spec), F.lit(False))), F.lit(False))
-    reason = (F.when(text.isNull(), INVALID_UTF8)
-              .when(as_object.isNull(), MALFORMED_JSON)
-              .when(unreadable | any_bad, BAD_ROW))
-    return pages.select("*", records.alias("records"), reason.alias("reason"))
+    # Bound by a lambda, the object is parsed once for both questions.
+    shape = F.transform(F.array(json_object(text)), lambda o: F.struct(o.isNotNull().alias("object"), o[spec.array_field].isNotNull().alias("given")))[0]
+    variants = T.StructType([T.StructField(f.key, T.VariantType()) for f in spec.fields])
+    read = F.struct(text.isNotNull().alias("utf8"), shape.alias("shape"),
+                    F.exists(_unknown_keys(text, spec), lambda keys: F.size(keys) > 0).alias("unknown"),
+                    F.transform(_records(text, spec, variants), lambda e: _conformed(e, spec)).alias("records"))
+    # A row of its own for each step: Spark would otherwise merge them and parse the body at every use.
+    parsed = pages.select("*", F.explode(F.array(read)).alias("__read"))
+    records = F.col("__read.records")
+    any_bad = F.coalesce(F.col("__read.unknown") | F.exists(records, lambda e: _misfit(e, spec)), F.lit(False))
+    reason = (F.when(~F.col("__read.utf8"), INVALID_UTF8)
+              .when(~F.col("__read.shape.object"), MALFORMED_JSON)
+              .when((F.col("__read.shape.given") & records.isNull()) | any_bad, BAD_ROW))
+    checked = parsed.select(*pages.columns, F.explode(F.array(F.struct(records.alias("records"), reason.alias("reason")))).alias("__checked"))
+    return checked.select(*pages.columns, "__checked.*")
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
-    """Rejected pages with the first reason found.
-
-    Exploding the reason drops loadable pages; a filter on it would be pushed
-    into the parse and evaluate it twice.
-    """
-    return parsed.select("raw_uri", F.explode(F.array_compact(F.array("reason"))).alias("reason"))
+    """Rejected pages with the first reason found."""
+    return parsed.where("reason is not null").select("raw_uri", "reason")
 
 
 def landing_rows(parsed: DataFrame, ingested_at: dt.datetime | Column, spec: SourceSpec = CASEBOOK) -> DataFrame:
@@ -106,7 +119,7 @@ def landing_rows(parsed: DataFrame, ingested_at: dt.datetime | Column, spec: Sou
     at = ingested_at if isinstance(ingested_at, Column) else F.lit(ingested_at).cast("timestamp")
     ok = parsed.filter(F.col("reason").isNull())
     rows = ok.select("raw_uri", F.explode("records").alias("e"))
-    data = [conform(F.col("e")[f.key], f.dtype).alias(f.landing) for f in spec.fields]
+    data = [F.col("e")[f.landing].alias(f.landing) for f in spec.fields]
     uri = F.col("raw_uri")
     return rows.select(*data,
                        uri_part(uri, 3).alias("_request_id"),
@@ -128,7 +141,7 @@ def replay_outcomes(parsed: DataFrame, ingested_at: dt.datetime | Column, spec:
                          F.explode_outer(F.when(F.col("reason").isNull(), F.col("records"))).alias("e"))
     rows = rows.filter(F.col("reason").isNotNull() | F.col("e").isNotNull())
     uri = F.col("raw_uri")
-    data = [conform(F.col("e")[f.key], f.dtype).alias(f.landing) for f in spec.fields]
+    data = [F.col("e")[f.landing].alias(f.landing) for f in spec.fields]
     return rows.select(*data,
                        uri_part(uri, 3).alias("_request_id"),
                        uri_part(uri, 4).cast("bigint").alias("_page_no"),
@@ -145,10 +158,8 @@ def unknown_fields(raw_pages: DataFrame, spec: SourceSpec = CASEBOOK) -> DataFra
     of a full parse are not needed to list keys.
     """
     text = body_text(F.col("body"))
-    records = F.when(json_object(text).isNotNull(), _records(text, spec))
-    parsed = of_source(raw_pages, spec.name).select("raw_uri", records.alias("records"))
-    known = F.array(*[F.lit(k) for k in spec.export_keys])
-    keys = (parsed.select("raw_uri", F.explode("records").alias("e"))
-            .select("raw_uri", F.explode(F.array_except(F.map_keys("e"), known)).alias("field")))
+    unknown = F.when(json_object(text).isNotNull(), _unknown_keys(text, spec))
+    keys = (of_source(raw_pages, spec.name).select("raw_uri", F.explode(unknown).alias("keys"))
+            .select("raw_uri", F.explode("keys").alias("field")))
     return keys.groupBy("field").agg(F.countDistinct("raw_uri").alias("pages"),
                                      F.count(F.lit(1)).alias("elements"))
