@@ -110,22 +110,20 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason is not null").select("raw_uri", "reason")
 
 
-def landing_rows(parsed: DataFrame, ingested_at: dt.datetime | Column, spec: SourceSpec = CASEBOOK) -> DataFrame:
-    """One landing row per record of every loadable page, with lineage from the path.
+def landing_rows(parsed: DataFrame, ingested_at: dt.datetime | Column, spec: SourceSpec = CASEBOOK,
+                 request_id: Column | None = None, page_no: Column | None = None) -> DataFrame:
+    """One landing row per record of every loadable page, with lineage from the path or from the given columns.
 
     Keys with ``.`` land in the column of the same name with ``_``; absent
     keys give null; identifiers keep every digit (decimal).
     """
     at = ingested_at if isinstance(ingested_at, Column) else F.lit(ingested_at).cast("timestamp")
-    ok = parsed.filter(F.col("reason").isNull())
-    rows = ok.select("raw_uri", F.explode("records").alias("e"))
-    data = [F.col("e")[f.landing].alias(f.landing) for f in spec.fields]
     uri = F.col("raw_uri")
-    return rows.select(*data,
-                       uri_part(uri, 3).alias("_request_id"),
-                       uri_part(uri, 4).cast("bigint").alias("_page_no"),
-                       uri.alias("_raw_uri"),
-                       at.alias("_ingested_at"))
+    rows = parsed.filter(F.col("reason").isNull()).select(
+        uri, (uri_part(uri, 3) if request_id is None else request_id).alias("request"), (uri_part(uri, 4) if page_no is None else page_no).alias("page"),
+        F.explode("records").alias("e"))
+    return rows.select(*[F.col("e")[f.landing].alias(f.landing) for f in spec.fields], F.col("request").alias("_request_id"),
+                       F.col("page").cast("bigint").alias("_page_no"), uri.alias("_raw_uri"), at.alias("_ingested_at"))
 
 
 def replay_outcomes(parsed: DataFrame, ingested_at: dt.datetime | Column, spec: SourceSpec = CASEBOOK) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagewright.operators import fold
+from pagewright.operators import durations, fold
 from pagewright.sources.tables import read_table
 
 
@@ -26,3 +26,19 @@ select window_start, window_start + interval 60 second as window_end, calls, 180
        calls between 144 and 216 as within
 from w
 """
+
+
+def page_durations(spark: SparkSession, root: str) -> DataFrame:
+    """How long pages of each source take from start to loaded, against the lease."""
+    return durations.page_durations(read_table(spark, root, "page_events"))
+
+
+PAGE_DURATIONS_SQL = """
+with e as (select distinct on (job_id, seq) job_id, seq, ts, event, source from page_events),
+l as (select l.job_id, l.seq, epoch_us(l.ts) - epoch_us(arg_max(s.ts, s.seq)) as micros
+      from e l join e s on s.job_id = l.job_id and s.event = 'started' and s.seq < l.seq where l.event = 'loaded' group by l.job_id, l.seq, l.ts),
+p as (select job_id, arg_min({'s': source}, seq).s as source from e where event = 'planned' group by 1)
+select source, count(*) as loads, quantile_cont(micros, 0.5) / 1e6 as median_seconds, max(micros) / 1e6 as slowest_seconds,
+       count(*) filter (where micros > 300000000) as over_lease
+from l left join p using (job_id) group by 1
+"""

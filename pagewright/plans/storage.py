@@ -225,6 +225,18 @@ def approx_explosion_factor(spark: SparkSession, root: str) -> DataFrame:
     return lnd.explosion_factor(_landing(spark, root), approximate=True)
 
 
+def add_day_summaries(landing: DataFrame, path: str) -> None:
+    """Summarise newly landed rows by ingest day, beside the summaries of earlier loads."""
+    lnd.day_summaries(landing).write.mode("append").parquet(path)
+
+
+def explosion_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct parents and their ratio up to each ingest day, from stored day summaries."""
+    path = f"{new_work_dir(spark, 'day_summaries')}/days"
+    add_day_summaries(_landing(spark, root), path)
+    return lnd.explosion_trend(spark.read.parquet(path))
+
+
 def record_keys(spark: SparkSession, root: str) -> DataFrame:
     """Composite record key of every landing row."""
     return lnd.record_keys(_landing(spark, root))

@@ -46,6 +46,7 @@ class SourceSpec:
     parent_key_columns: dict[str, str]
     fields: tuple[ExportField, ...]
     array_field: str = "incidents"
+    table: str = "landing"
     parent_id: str = "id"
     child_id: str = "threads.id"
     child_parent_column: str = "incident_id"
@@ -127,18 +128,22 @@ CASEBOOK = SourceSpec(
     fields=CASEBOOK_FIELDS,
 )
 
+#: Sources that collect calls of the shared entry point may name.
 SOURCES = {CASEBOOK.name: CASEBOOK}
 
-# Sources that deliver plain items. Their stored pages can be loaded; collect calls cannot name them.
+# Sources that deliver plain items, each with a landing table of its own.
 ITEM_FIELDS = (ExportField("key", "key", "parent", _S), ExportField("value", "value", "parent", _L))
 SHIPDESK, PAYDESK = ITEM_SOURCES = tuple(
-    SourceSpec(name=name, key_fields=(), parent_key_columns={}, fields=ITEM_FIELDS, array_field="items", parent_id="key")
+    SourceSpec(name=name, key_fields=("order_ids",), parent_key_columns={"order_ids": "order_id"}, fields=ITEM_FIELDS, array_field="items",
+               parent_id="key", table=f"{name}_items")
     for name in ("shipdesk", "paydesk"))
 
+ALL_SOURCES = SOURCES | {spec.name: spec for spec in ITEM_SOURCES}
+
 
 def get_source(name: str) -> SourceSpec:
     """Look a source up by its exact name."""
     try:
-        return SOURCES[name]
+        return ALL_SOURCES[name]
     except KeyError:
-        raise ValueError(f"unknown source {name!r}; known: {sorted(SOURCES)}") from None
+        raise ValueError(f"unknown source {name!r}; known: {sorted(ALL_SOURCES)}") from None
