@@ -14,7 +14,10 @@ are higher-order functions over a page's records, so they need no shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import io
 
+import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,7 +80,7 @@ def _misfit(record: Column, spec: SourceSpec) -> Column:
 
 def parse_pages(raw_pages: DataFrame, spec: SourceSpec = CASEBOOK) -> DataFrame:
     """Stored pages of one source with their parsed records and rejection reason."""
-    return parse_bodies(of_source(raw_pages, spec.name).select("raw_uri", "body"), spec)
+    return (spec.parse or parse_bodies)(of_source(raw_pages, spec.name).select("raw_uri", "body"), spec)
 
 
 def parse_bodies(pages: DataFrame, spec: SourceSpec = CASEBOOK) -> DataFrame:
@@ -105,6 +108,44 @@ def parse_bodies(pages: DataFrame, spec: SourceSpec = CASEBOOK) -> DataFrame:
     return checked.select(*pages.columns, "__checked.*")
 
 
+def conform_text(value: Column, dtype: T.DataType) -> Column:
+    """The text of a value in its landing type; null when it does not fit. Text columns take it unchanged."""
+    if isinstance(dtype, T.StringType):
+        return value
+    forms = {T.BooleanType: "^(true|false)$", T.TimestampType: r"^\d{4}-\d\d-\d\d"}
+    return F.when(value.rlike(forms.get(type(dtype), r"^-?\d+$")), value.try_cast(dtype))
+
+
+def parse_csv_bodies(pages: DataFrame, spec: SourceSpec) -> DataFrame:
+    """As ``parse_bodies`` for UTF-8 CSV bodies whose first line names the export keys.
+
+    An unquoted empty value is null, a quoted one is an empty text. A page is
+    one answer of an upstream, so it is read whole by Arrow.
+    """
+    def read(bodies: pa.Array) -> pa.Array:
+        out = []
+        for body in bodies:
+            try:
+                names = csv.open_csv(io.BytesIO(body.as_buffer())).schema.names
+                table = csv.read_csv(io.BytesIO(body.as_buffer()), parse_options=csv.ParseOptions(newlines_in_values=True), convert_options=csv.ConvertOptions(
+                    column_types=dict.fromkeys(names, pa.string()), null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False))
+                out.append([list(row.items()) for row in table.to_pylist()])
+            except (pa.ArrowInvalid, AttributeError):  # not CSV, or no body at all
+                out.append(None)
+        return pa.array(out, pa.list_(pa.map_(pa.string(), pa.string())))
+
+    rows = pages.withColumn("__rows", F.arrow_udf(read, "array<map<string,string>>")("body"))
+    known = F.array(*[F.lit(k) for k in spec.export_keys])
+
+    def conformed(e: Column) -> Column:
+        given = sum((e[f.key].isNotNull().cast("int") for f in spec.fields), F.lit(0)) + F.size(F.array_except(F.map_keys(e), known))
+        return F.struct(*[conform_text(e[f.key], f.dtype).alias(f.landing) for f in spec.fields], given.alias("__given"))
+
+    records = F.transform("__rows", conformed)
+    reason = F.when(records.isNull(), "malformed_csv").when(F.exists(records, lambda e: _misfit(e, spec)), BAD_ROW)
+    return rows.select(*pages.columns, records.alias("records"), reason.alias("reason"))
+
+
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Rejected pages with the first reason found."""
     return parsed.where("reason is not null").select("raw_uri", "reason")

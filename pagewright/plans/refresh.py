@@ -14,7 +14,7 @@ from pagewright.operators import records as rec
 from pagewright.operators.ledger import ts
 from pagewright.plans.records import REPLAY_INGESTED_AT, replay_pages
 from pagewright.session import new_work_dir
-from pagewright.sources.spec import CASEBOOK, ITEM_SOURCES, SHIPDESK
+from pagewright.sources.spec import CASEBOOK, SHIPDESK, get_source
 from pagewright.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
@@ -56,14 +56,14 @@ select (n // 50)::int as page_no, list(id order by n) as keys, count(*)::int as
 """
 
 
-def load_item_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Items in the stored pages of the sources that deliver items, with lineage.
+def load_item_pages(spark: SparkSession, root: str, sources: tuple[str, ...] = ("shipdesk", "paydesk")) -> DataFrame:
+    """Items in the stored pages of the named sources, with lineage; an unknown name is an error.
 
     Each source has its own landing table; rejected pages are kept with a reason.
     """
     out, loaded = new_work_dir(spark, "load_item_pages"), None
-    for spec in ITEM_SOURCES:
-        rows = replay_pages(read_table(spark, root, "raw_pages"), f"{out}/{spec.name}", REPLAY_INGESTED_AT, spec)
+    for spec in map(get_source, sources):
+        rows = replay_pages(read_table(spark, root, "raw_pages"), f"{out}/{spec.table}", REPLAY_INGESTED_AT, spec)
         rows = rows.select(F.lit(spec.name).alias("source"), "key", "value", "_request_id", "_page_no", "_raw_uri")
         loaded = rows if loaded is None else loaded.unionByName(rows)
     return loaded
@@ -79,9 +79,11 @@ def repair_pages(ledger: DataFrame, raw_pages: DataFrame, out_dir: str, as_of: d
     """
     spark = ledger.sparkSession
     stuck = ledger.where(F.col("loaded_at").isNull() & (F.col("raw_written_at") < ts(as_of) - F.make_dt_interval(mins=F.lit(minutes))))
-    # Only the bodies of these few pages are kept, so the raw store is read once and parsed in part.
-    (stuck.join(raw_pages.select("raw_uri", "body", F.lit(True).alias("stored")), "raw_uri", "left")
-     .write.parquet(f"{out_dir}/bodies"))
+    # An inner join, for which Spark can send the few pages to the raw store instead of moving all bodies.
+    # Of bodies that are stored twice under one path, the greatest counts.
+    found = (stuck.select("job_id", "raw_uri").join(raw_pages.select("raw_uri", "body"), "raw_uri")
+             .groupBy("job_id").agg(F.max("body").alias("body"), F.lit(True).alias("stored")))
+    stuck.join(found, "job_id", "left").write.parquet(f"{out_dir}/bodies")
     bodies = spark.read.parquet(f"{out_dir}/bodies")
     is_casebook = F.col("source").eqNullSafe(CASEBOOK.name)
     outcomes = None

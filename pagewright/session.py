@@ -62,7 +62,7 @@ def pin_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def _plain_local(path: str) -> str:
+def plain_local(path: str) -> str:
     """``file:`` URIs as plain local paths, so Python-side writers accept them too."""
     if path.startswith("file://"):
         return path[len("file://"):]
@@ -83,11 +83,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
-        return _plain_local(root).rstrip("/")
+        return plain_local(root).rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pagewright-"))
-    return _plain_local(spark.sparkContext.getCheckpointDir()).rstrip("/")
+    return plain_local(spark.sparkContext.getCheckpointDir()).rstrip("/")
 
 
 def read_if_exists(spark: SparkSession, path: str):

@@ -8,8 +8,10 @@ source reuses the whole pipeline by supplying a new spec.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 LINEAGE_FIELDS = (
@@ -57,7 +59,15 @@ class SourceSpec:
     fetch_attempts: int = 3
     max_attempts: int = 5
     error_chars: int = 4000
-    extra: dict = field(default_factory=dict)
+    #: What tells records apart in the current view, and what makes one newer than another.
+    identity: tuple[str, ...] = ("id", "threads_id")
+    recency: tuple[str, ...] = ("updatedOn", "_ingested_at", "_request_id", "_page_no")
+    #: Order of landing rows within a file.
+    cluster_by: tuple[str, ...] = ("id", "trackingId")
+    #: Answers pages with ``job_id, body, error``; without it the caller of a run says how to fetch.
+    fetch: Callable[[DataFrame], DataFrame] | None = None
+    #: Reads stored bodies into ``records`` and ``reason``, for sources that do not answer in JSON.
+    parse: Callable[[DataFrame, SourceSpec], DataFrame] | None = None
 
     @property
     def export_keys(self) -> list[str]:
@@ -135,7 +145,8 @@ SOURCES = {CASEBOOK.name: CASEBOOK}
 ITEM_FIELDS = (ExportField("key", "key", "parent", _S), ExportField("value", "value", "parent", _L))
 SHIPDESK, PAYDESK = ITEM_SOURCES = tuple(
     SourceSpec(name=name, key_fields=("order_ids",), parent_key_columns={"order_ids": "order_id"}, fields=ITEM_FIELDS, array_field="items",
-               parent_id="key", table=f"{name}_items")
+               parent_id="key", table=f"{name}_items", identity=("key",), cluster_by=("key",),
+               recency=("_ingested_at", "_request_id", "_page_no"))
     for name in ("shipdesk", "paydesk"))
 
 ALL_SOURCES = SOURCES | {spec.name: spec for spec in ITEM_SOURCES}

@@ -124,11 +124,11 @@ def test_nested_status_counts(spark, sf_dir):
 
 
 def test_local_checkpoint_uris_become_plain_paths():
-    from pagewright.session import _plain_local
-    assert _plain_local("file:/tmp/a/b") == "/tmp/a/b"
-    assert _plain_local("file:///tmp/a") == "/tmp/a"
-    assert _plain_local("s3a://bucket/x") == "s3a://bucket/x"
-    assert _plain_local("/tmp/c") == "/tmp/c"
+    from pagewright.session import plain_local
+    assert plain_local("file:/tmp/a/b") == "/tmp/a/b"
+    assert plain_local("file:///tmp/a") == "/tmp/a"
+    assert plain_local("s3a://bucket/x") == "s3a://bucket/x"
+    assert plain_local("/tmp/c") == "/tmp/c"
 
 
 def test_raw_uri_keeps_large_page_numbers(spark):
