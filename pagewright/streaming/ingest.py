@@ -46,9 +46,9 @@ def start_ingest_stream(ledger_stream: DataFrame, root: str, out_dir: str):
     return run_until_drained(writer, f"{out_dir}/checkpoint")
 
 
-def ingest_pages_stream(spark: SparkSession, root: str) -> DataFrame:
+def ingest_pages_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Stream ledger pages into ingest runs and return all landing rows appended."""
-    out = new_work_dir(spark, "ingest_stream")
+    out = out_dir or new_work_dir(spark, "ingest_stream")
     start_ingest_stream(read_stream(spark, root, "ledger"), root, out)
     if read_if_exists(spark, f"{out}/landing") is None:
         # Nothing was runnable, so nothing has been written.

@@ -36,8 +36,8 @@ def start_plan_stream(submissions_stream: DataFrame, out_dir: str):
     return run_until_drained(writer, f"{out_dir}/checkpoint")
 
 
-def plan_requests_stream(spark: SparkSession, root: str) -> DataFrame:
+def plan_requests_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Stream submissions through the planner and return all pages planned."""
-    out = new_work_dir(spark, "plan_stream")
+    out = out_dir or new_work_dir(spark, "plan_stream")
     start_plan_stream(read_stream(spark, root, "submissions"), out)
     return spark.read.parquet(f"{out}/pages").select(*PAGE_COLUMNS)

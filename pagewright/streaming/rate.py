@@ -32,8 +32,8 @@ def read_rates(spark: SparkSession, out_dir: str, workers: int = 3, min_interval
     return check_window_rates(current, workers, min_interval_s, window_s)
 
 
-def fetch_rate_stream(spark: SparkSession, root: str) -> DataFrame:
+def fetch_rate_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Stream page events into per-minute call counts and return the checked windows."""
-    out = new_work_dir(spark, "rate_stream")
+    out = out_dir or new_work_dir(spark, "rate_stream")
     start_rate_stream(read_stream(spark, root, "page_events"), out)
     return read_rates(spark, out)

@@ -132,3 +132,21 @@ def test_alert_log_raises_and_clears(spark, sf_dir):
     from pagewright.operators.reports import unloaded
     want = fold_ledger(events).filter(unloaded(as_of, 15)).select("job_id", "source", "raw_uri", "raw_written_at")
     same(ls.read_alerts(spark, out), want)
+
+
+def test_a_stream_is_resumed_through_its_query(spark, small_dir, tmp_path):
+    import shutil
+    root, out = tmp_path / "stores", str(tmp_path / "out")
+    for part, bit in (("first", 0), ("second", 1)):
+        rows = spark.read.parquet(f"{small_dir}/page_events.parquet").where(F.col("seq") % 2 == bit)
+        rows.coalesce(1).write.parquet(str(tmp_path / part))
+    (root / "page_events.parquet").mkdir(parents=True)
+    for part in ("first", "second"):
+        for file in (tmp_path / part).glob("*.parquet"):
+            shutil.copy(file, root / "page_events.parquet" / f"{part}.parquet")
+        found = ls.fold_ledger_stream(spark, str(root), out)
+        rates = rs.fetch_rate_stream(spark, str(root), f"{out}/rates")
+    events = spark.read.parquet(f"{small_dir}/page_events.parquet")
+    assert len(list(Path(out, "folded").iterdir())) == 2
+    same(found, fold_ledger(events))
+    same(rates, fetch_rate(events))
