@@ -62,6 +62,35 @@ def merge_current(current: DataFrame, batch: DataFrame, keys=RECORD_KEYS,
             .drop("__rank", "__new"))
 
 
+def identity(keys=RECORD_KEYS) -> Column:
+    """All key fields as one text, in which null differs from every value; it is never null."""
+    return F.to_json(F.struct(*keys))
+
+
+def store_current(rows: DataFrame, table: str, path: str, buckets: int | None = None, keys=RECORD_KEYS) -> None:
+    """Store a current table under ``path``, dealt into buckets by record and listed in the catalog as ``table``.
+
+    By default there are as many buckets as shuffle partitions; with fewer,
+    Spark would rather deal the stored rows anew for a merge.
+    """
+    n = buckets or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows.withColumn("_record", identity(keys)).write.bucketBy(n, "_record").option("path", path).saveAsTable(table)
+
+
+def merge_stored(stored: DataFrame, batch: DataFrame, keys=RECORD_KEYS, order_by=RECORD_ORDER) -> DataFrame:
+    """``merge_current`` for a table written by ``store_current``: only the batch is shuffled.
+
+    The batch's best row of every record meets the stored one in its bucket;
+    finding it and meeting share one exchange.
+    """
+    columns = [c for c in stored.columns if c != "_record"]
+    best = current_view(batch.select(*columns).withColumn("_record", identity(keys)), ("_record",), order_by)
+    old, new = (side.select(F.col("_record"), F.struct(*columns).alias(name), rank_struct(order_by).alias(f"{name}_rank"))
+                for side, name in ((stored, "old"), (best, "new")))
+    newer = F.col("old").isNull() | (F.col("new_rank") > F.col("old_rank"))
+    return old.join(new, "_record", "full_outer").select(F.when(newer, F.col("new")).otherwise(F.col("old")).alias("row")).select("row.*")
+
+
 def winners_by(current: DataFrame, column: str = "_request_id") -> DataFrame:
     """Current rows contributed per value of a lineage column."""
     return current.groupBy(column).agg(F.count(F.lit(1)).alias("won"))

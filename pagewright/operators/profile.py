@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagewright.functions.ordering import numbered
+
 
 def null_share(df: DataFrame) -> DataFrame:
     """One row per column: null count, total rows and percentage.
@@ -46,8 +48,11 @@ def value_frequencies(df: DataFrame, columns) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
     ])).alias("p")).select("p.*")
     counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc_nulls_last())
-    return counts.withColumn("rank", F.row_number().over(w))
+    # A column may have any number of different values, so none is ranked in one task.
+    placed = numbered(counts, [F.col("column_name"), F.col("count").desc(), F.col("value").asc_nulls_last()])
+    first = placed.groupBy("column_name").agg(F.min("position").alias("first"))
+    return placed.join(first, "column_name").select(
+        "column_name", "value", "count", (F.col("position") - F.col("first") + 1).cast("int").alias("rank"))
 
 
 def child_counts(children: DataFrame, parent_column: str = "incident_id") -> DataFrame:

@@ -57,18 +57,16 @@ select sellerId, count(*) as rows, count(distinct id) as incidents from ({CURREN
 def merge_current_table(spark: SparkSession, root: str, cutoff: dt.datetime = MERGE_CUTOFF) -> DataFrame:
     """Materialize the current table as of ``cutoff``, then merge the later batch into it.
 
-    The stored table is written to the shared work folder; the merge reads it
-    back, so the merge step runs against a real stored table rather than a
-    plan that recomputes history. The merged table is written as a new
-    version beside the old one and returned.
+    The stored table lies in the shared work folder in buckets by record, so
+    the merge shuffles the batch alone, whatever has been stored. The merged
+    table is written as a new version beside the old one, in the same buckets,
+    and returned.
     """
     landing = landing_table(spark, root)
     before = F.col("_ingested_at") < F.lit(cutoff)
     work = new_work_dir(spark, "current_table")
-    stored_path = f"{work}/v0"
-    cur.current_view(landing.filter(before)).write.parquet(stored_path)
-    stored = spark.read.parquet(stored_path)
+    version = f"current_{work.rsplit('/', 1)[-1]}_v"
+    cur.store_current(cur.current_view(landing.filter(before)), f"{version}0", f"{work}/v0")
     batch = landing.filter(~before | F.col("_ingested_at").isNull())
-    merged_path = f"{work}/v1"
-    cur.merge_current(stored, batch).write.parquet(merged_path)
-    return spark.read.parquet(merged_path)
+    cur.store_current(cur.merge_stored(spark.table(f"{version}0"), batch), f"{version}1", f"{work}/v1")
+    return spark.table(f"{version}1").select(*CASEBOOK.landing_columns)

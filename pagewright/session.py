@@ -101,6 +101,18 @@ def read_if_exists(spark: SparkSession, path: str):
         raise
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` has finished: Spark leaves its success mark last."""
+    from pyspark.errors import AnalysisException
+    try:
+        spark.read.schema("value string").text(f"{path}/_SUCCESS")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint root for one run of one job.
 

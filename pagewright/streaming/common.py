@@ -47,19 +47,3 @@ def run_until_drained(writer: DataStreamWriter, checkpoint: str) -> StreamingQue
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
-
-
-def batch_writer(path: str, partition_cols=()):
-    """A ``foreachBatch`` function writing each micro-batch to ``path/batch=<id>``.
-
-    Overwriting the batch's own folder makes a replay of the same batch id
-    harmless.
-    """
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        w = df.write.mode("overwrite")
-        if partition_cols:
-            w = w.partitionBy(*partition_cols)
-        w.parquet(f"{path}/batch={batch_id}")
-
-    return write

@@ -4,9 +4,9 @@ The stream keeps, per (id, threads_id), the best row seen so far in Spark's
 checkpointed state store: ``max`` of a struct whose first field ranks rows
 exactly as the batch view does (source time, arrival time, request, page;
 nulls lowest). Update mode emits only keys whose winner changed in a
-micro-batch, and those rows are appended to a change table. No watermark is
+micro-batch, and those rows are appended to a change log. No watermark is
 used, so no late row is ever dropped: it simply wins or loses on its order
-fields. The current table is the best row per key of the change table.
+fields. The current table is the best row per key of the change log.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pagewright.operators.current import RECORD_KEYS, RECORD_ORDER, current_view, rank_struct
 from pagewright.session import new_work_dir
 from pagewright.sources.spec import CASEBOOK
-from pagewright.streaming.common import batch_writer, read_stream, run_until_drained
+from pagewright.streaming.changes import ChangeLog
+from pagewright.streaming.common import read_stream, run_until_drained
 
 
 def current_changes(landing_stream: DataFrame, keys=RECORD_KEYS, order_by=RECORD_ORDER) -> DataFrame:
@@ -28,17 +29,21 @@ def current_changes(landing_stream: DataFrame, keys=RECORD_KEYS, order_by=RECORD
         "best.row.*")
 
 
+def change_log(out_dir: str) -> ChangeLog:
+    """The changed winners of all batches under ``out_dir``."""
+    return ChangeLog(f"{out_dir}/changes", current_view)
+
+
 def start_current_stream(landing_stream: DataFrame, out_dir: str):
     """Run the stream until the source is drained; resumable from ``out_dir``."""
     writer = (current_changes(landing_stream).writeStream.outputMode("update")
-              .foreachBatch(batch_writer(f"{out_dir}/changes")))
+              .foreachBatch(change_log(out_dir).write))
     return run_until_drained(writer, f"{out_dir}/checkpoint")
 
 
 def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The maintained current table: the best row per key of the change table."""
-    changes = spark.read.schema(CASEBOOK.landing_schema()).parquet(f"{out_dir}/changes")
-    return current_view(changes.select(*CASEBOOK.landing_columns))
+    """The maintained current table: the best row per key of the change log."""
+    return change_log(out_dir).read(spark).select(*CASEBOOK.landing_columns)
 
 
 def current_view_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -30,8 +30,9 @@ def ingest_batch(root: str, out_dir: str):
             F.col("source") == CASEBOOK.name).dropDuplicates(["job_id"])
         done = read_if_exists(spark, f"{out_dir}/done")
         if done is not None:
+            # The batch's few ids go to the done list, which is read but never shuffled as it grows.
             earlier = done.filter(F.col("run") != f"b{batch_id:010d}").select("job_id")
-            pages = pages.join(earlier, "job_id", "left_anti")
+            pages = pages.join(earlier.join(pages.select("job_id"), "job_id", "left_semi"), "job_id", "left_anti")
         if pages.isEmpty():
             return
         ingest_run(pages, read_table(spark, root, "incident"), read_table(spark, root, "thread"),

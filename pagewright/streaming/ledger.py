@@ -4,9 +4,9 @@ Each micro-batch appends its events to a stored event table, dealt into
 buckets by a hash of the job, and folds again only the jobs it brought events
 for, with the same fold as the batch job. It reads no more than the buckets of
 these jobs. A late event takes its ``seq`` place; an exact repeat is counted
-once. Each batch's refolded rows are appended to a change table; the ledger is
+once. Each batch's refolded rows are appended to a change log; the ledger is
 the row from the latest batch of every job. Reports that follow the ledger
-(status counts, unloaded alerts) read that table.
+(status counts, unloaded alerts) read that log.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pagewright.operators.fold import FOLDED_COLUMNS, fold_ledger
 from pagewright.operators.reports import unloaded
 from pagewright.session import new_work_dir
+from pagewright.streaming.changes import ChangeLog
 from pagewright.streaming.common import read_stream, run_until_drained
 
 #: Buckets of the stored event table.
@@ -32,6 +33,22 @@ def bucket() -> Column:
     return F.pmod(F.xxhash64("job_id"), F.lit(BUCKETS)).cast("int")
 
 
+def latest_of_jobs(changes: DataFrame) -> DataFrame:
+    """The row of every job that its latest batch wrote."""
+    row = F.max_by(F.struct(*[c for c in changes.columns if c != "job_id"]), "batch_id").alias("row")
+    return changes.groupBy("job_id").agg(row).select("job_id", "row.*").select(changes.columns)
+
+
+def folded_log(out_dir: str) -> ChangeLog:
+    """The refolded jobs of all batches."""
+    return ChangeLog(f"{out_dir}/folded", latest_of_jobs)
+
+
+def alert_log(out_dir: str) -> ChangeLog:
+    """The alert states of all batches, raised and cleared ones."""
+    return ChangeLog(f"{out_dir}/alerts", latest_of_jobs)
+
+
 def fold_batch(out_dir: str, alert_as_of: dt.datetime | None = None, alert_minutes: int = 15):
     """The ``foreachBatch`` step: store the batch's events and fold the jobs they belong to.
 
@@ -49,13 +66,13 @@ def fold_batch(out_dir: str, alert_as_of: dt.datetime | None = None, alert_minut
         touched = stored.where(F.col("batch") == batch_id).select("bucket", "job_id").distinct()
         buckets = [row.bucket for row in touched.select("bucket").distinct().collect()]
         mine = stored.where(F.col("bucket").isin(buckets)).join(touched.select("job_id"), "job_id", "left_semi")
-        (fold_ledger(mine.drop("batch", "bucket")).withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{out_dir}/folded/batch={batch_id}"))
+        changed = folded_log(out_dir)
+        changed.write(fold_ledger(mine.drop("batch", "bucket")).withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
         if alert_as_of is not None:
-            folded = spark.read.parquet(f"{out_dir}/folded/batch={batch_id}")
-            (folded.select("job_id", "source", "raw_uri", "raw_written_at", "batch_id",
-                           F.coalesce(unloaded(alert_as_of, alert_minutes), F.lit(False)).alias("alerting"))
-             .write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}"))
+            folded = spark.read.parquet(changed.run(0, batch_id))
+            alert_log(out_dir).write(folded.select(
+                "job_id", "source", "raw_uri", "raw_written_at", "batch_id",
+                F.coalesce(unloaded(alert_as_of, alert_minutes), F.lit(False)).alias("alerting")), batch_id)
 
     return run
 
@@ -68,20 +85,13 @@ def start_fold_stream(events_stream: DataFrame, out_dir: str, alert_as_of: dt.da
 
 
 def read_folded(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The folded ledger: the latest row of every job in the change table."""
-    changes = spark.read.parquet(f"{out_dir}/folded").drop("batch")
-    latest = F.max(F.struct("batch_id", *[F.col(c) for c in FOLDED_COLUMNS if c != "job_id"])).alias("m")
-    return changes.groupBy("job_id").agg(latest).select(
-        "job_id", *[F.col(f"m.{c}").alias(c) for c in FOLDED_COLUMNS if c != "job_id"])
+    """The folded ledger: the latest row of every job in the change log."""
+    return folded_log(out_dir).read(spark).select(*FOLDED_COLUMNS)
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Pages alerting now: the latest alert state of every job, where it is raised."""
-    log = spark.read.parquet(f"{out_dir}/alerts").drop("batch")
-    latest = F.max(F.struct("batch_id", "alerting", "source", "raw_uri", "raw_written_at")).alias("m")
-    return (log.groupBy("job_id").agg(latest).filter(F.col("m.alerting"))
-            .select("job_id", F.col("m.source").alias("source"), F.col("m.raw_uri").alias("raw_uri"),
-                    F.col("m.raw_written_at").alias("raw_written_at")))
+    return alert_log(out_dir).read(spark).where("alerting").select("job_id", "source", "raw_uri", "raw_written_at")
 
 
 def _folded_stream(spark: SparkSession, root: str, name: str, out_dir: str | None) -> DataFrame:

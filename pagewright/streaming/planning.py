@@ -1,30 +1,24 @@
 """Plan collect calls as they arrive.
 
 Each micro-batch is validated and paged exactly like the batch planner.
-Requests already planned by an earlier batch are skipped, so a request seen
-again (for instance after a restart) is never planned twice, and a replayed
-batch rewrites only its own folders.
+Spark's checkpointed state remembers the ids of all requests seen, so a request
+that comes again (for instance after a restart) is never planned twice and a
+batch costs the same at any age of the stream. A replayed batch rewrites only
+its own folders.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagewright.plans.paging import PAGE_COLUMNS, plan_submissions
-from pagewright.session import new_work_dir, read_if_exists
+from pagewright.session import new_work_dir
 from pagewright.streaming.common import read_stream, run_until_drained
 
 
 def plan_batch(out_dir: str):
-    """The ``foreachBatch`` step: plan the batch's requests not planned before."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.dropDuplicates(["request_id"])
-        planned = read_if_exists(spark, f"{out_dir}/resolved")
-        if planned is not None:
-            seen = planned.filter(F.col("run") != str(batch_id)).select("request_id").distinct()
-            fresh = fresh.join(seen, "request_id", "left_anti")
+    """The ``foreachBatch`` step: plan the batch's requests."""
+    def run(fresh: DataFrame, batch_id: int) -> None:
         plan_submissions(fresh, out_dir, run=str(batch_id))
 
     return run
@@ -32,7 +26,7 @@ def plan_batch(out_dir: str):
 
 def start_plan_stream(submissions_stream: DataFrame, out_dir: str):
     """Run the planning stream until the source is drained; resumable from ``out_dir``."""
-    writer = submissions_stream.writeStream.foreachBatch(plan_batch(out_dir))
+    writer = submissions_stream.dropDuplicates(["request_id"]).writeStream.foreachBatch(plan_batch(out_dir))
     return run_until_drained(writer, f"{out_dir}/checkpoint")
 
 

@@ -51,7 +51,7 @@ def test_current_stream_restart_and_late_rows(spark, sf_dir):
     part = (spark.readStream.schema(landing.schema).option("maxFilesPerTrigger", 1)
             .option("recursiveFileLookup", "true").parquet(src))
     q = (cs.current_changes(part).writeStream.outputMode("update")
-         .foreachBatch(cs.batch_writer(f"{out}/changes"))
+         .foreachBatch(cs.change_log(out).write)
          .option("checkpointLocation", f"{out}/checkpoint").trigger(processingTime="0 seconds").start())
     while len(q.recentProgress) < 3:
         q.awaitTermination(0.5)
@@ -150,3 +150,17 @@ def test_a_stream_is_resumed_through_its_query(spark, small_dir, tmp_path):
     assert len(list(Path(out, "folded").iterdir())) == 2
     same(found, fold_ledger(events))
     same(rates, fetch_rate(events))
+
+
+def test_a_request_seen_again_after_a_restart_is_not_planned_twice(spark, small_dir, tmp_path):
+    import shutil
+    root, out = tmp_path / "stores" / "submissions.parquet", str(tmp_path / "out")
+    root.mkdir(parents=True)
+    subs = spark.read.parquet(f"{small_dir}/submissions.parquet")
+    subs.coalesce(1).write.parquet(str(tmp_path / "once"))
+    source = next((tmp_path / "once").glob("*.parquet"))
+    for part in ("first", "again"):
+        shutil.copy(source, root / f"{part}.parquet")
+        found = ps.plan_requests_stream(spark, str(root.parent), out)
+    same(found, pg.paginate(pg.resolve_requests(subs)).select(*PAGE_COLUMNS))
+    assert len(list(Path(out, "resolved").iterdir())) == 2
