@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pagewright.llm.staging import whole_texts
+from pagewright.llm.staging import stage, whole_texts
 
 
 def line_key(line: bytes) -> bytes:
@@ -92,8 +92,10 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     if groups is not None:
         counted, counts_as = pairs.join(groups.toDF("_doc", "_group"), "_doc", "left"), "_group"
     # A struct is never null, so documents without an id are counted too.
-    common = (counted.groupBy("_key").agg(F.countDistinct(F.struct(counts_as)).alias("_n"))
-              .where(F.col("_n") >= min_docs).select("_key"))
+    # Stored before the join, so that Spark knows its size: it is sent to every executor where it is small,
+    # and otherwise the rows of a very common line are split over several tasks.
+    common = stage(counted.groupBy("_key").agg(F.countDistinct(F.struct(counts_as)).alias("_n"))
+                   .where(F.col("_n") >= min_docs).select("_key"), "common_lines")
     drops = (pairs.join(common, "_key").groupBy("_doc")
              .agg(F.collect_set("_key").alias("_drop")))
     joined = docs.drop("n_lines", "n_dropped").join(drops, docs[id_col].eqNullSafe(drops["_doc"]), "left")

@@ -84,7 +84,8 @@ def judge_quality(docs: DataFrame, host_limit: int = 10, min_left: int = 20, min
     rows = stage(whole_texts(docs).select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
                              measures(F.col(text_col).cast("binary")).alias("m")).select("doc_id", "host", "m.*"), "quality")
     lines = rows.select("host", "digest", F.explode("lines").alias("l")).select("host", "digest", "l.key", "l.words").distinct()
-    common = lines.groupBy("host", "key").count().where(F.col("count") >= host_limit).select("host", "key")
+    # Stored before the join, whose hot lines Spark can then split, or spare the shuffle.
+    common = stage(lines.groupBy("host", "key").count().where(F.col("count") >= host_limit).select("host", "key"), "common_host_lines")
     removed = lines.join(common, ["host", "key"]).groupBy("host", "digest").agg(F.sum("words").alias("n_host_words"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("n_host_words", F.lit(0))
