@@ -5,14 +5,20 @@ import pytest
 from pagewright.plans import current, fold, ingest, ledger, paging, records, refresh, storage, upstream
 from pagewright.session import new_work_dir
 from pagewright.sources.tables import read_table, table_path
+from pagewright.streaming import current as current_stream
 from pagewright.streaming import ingest as ingest_stream
+from pagewright.streaming import ledger as ledger_stream
+from pagewright.streaming import planning as planning_stream
+from pagewright.streaming import rate as rate_stream
 from tests.compare import STORES
 
 EMPTY = [
     records.replay_raw, records.quarantine_bad_pages, ingest.ingest_pages, ingest_stream.ingest_pages_stream,
     refresh.plan_refresh, refresh.load_item_pages, refresh.repair_unloaded_pages, current.current_view,
     current.merge_current_table, fold.fold_ledger, ledger.error_frequencies, ledger.sweep_to_fixpoint,
-    paging.plan_requests, upstream.export_pages, upstream.top_parents_by_children,
+    paging.plan_requests, upstream.export_pages, upstream.top_parents_by_children, upstream.value_frequencies,
+    current_stream.current_view_stream, planning_stream.plan_requests_stream, rate_stream.fetch_rate_stream,
+    ledger_stream.fold_ledger_stream, ledger_stream.unloaded_alerts_stream,
 ]
 
 
