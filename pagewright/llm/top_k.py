@@ -104,7 +104,9 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10, id_col: str = "ve
     blocks, _ = grouped(queries, BLOCK)
     blocks = blocks.select(F.col("ids").alias("query_ids"), F.col("vs").alias("queries"),
                            F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("part"))
-    hits = shards.join(blocks, "part").select(F.explode(
+    # Every block is repeated for every shard, which Spark's size estimate leaves out:
+    # without the hint it may send all the copies through the driver as a broadcast.
+    hits = shards.hint("merge").join(blocks, "part").select(F.explode(
         arrow_udf(search, "array<struct<query_id: bigint, vec_id: bigint, score: bigint>>")(
             "ids", "vs", "query_ids", "queries")).alias("h")).select("h.*")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

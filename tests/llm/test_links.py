@@ -69,3 +69,10 @@ def test_search_is_exact_with_ties_and_unsound_vectors(spark, monkeypatch):
         best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:5]
         expected += [(q, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)]
     assert found == expected
+
+
+def test_repeated_blocks_are_not_broadcast(spark):
+    table = spark.createDataFrame([(i, [i, 1]) for i in range(40)], "vec_id long, vector array<long>")
+    found = top_k.top_k(table, table, k=2)
+    assert len(found.collect()) == 80
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
