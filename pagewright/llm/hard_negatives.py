@@ -195,7 +195,9 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5,
 
     def found(blocks: DataFrame, search, schema: str) -> DataFrame:
         """What ``search`` finds for every block in every shard."""
-        met = shards.join(blocks.select("*", everywhere), "shard")
+        # Spark's size estimate leaves out that every block is repeated for every shard:
+        # without the hint it may send all the copies through the driver as a broadcast.
+        met = shards.hint("merge").join(blocks.select("*", everywhere), "shard")
         return met.select(F.explode(arrow_udf(search, f"array<struct<{schema}>>")("candidates", *blocks.drop("block").columns)).alias("f")).select("f.*")
 
     def search_positives(candidates: pa.Array, blocks: pa.Array) -> pa.Array:
@@ -213,7 +215,7 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5,
     best = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
     near = (near.withColumn("n", F.row_number().over(best)).where(F.col("n") <= positives)
             .groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives")))
-    with_positives = anchors.join(near, "id").groupBy("block").agg(_gathered("id", "label", "vector", "positives").alias("a")).select(
+    with_positives = anchors.hint("merge").join(near, "id").groupBy("block").agg(_gathered("id", "label", "vector", "positives").alias("a")).select(
         "block", F.struct("a.id", "a.label", "a.vector").alias("anchors"), F.col("a.positives").alias("positives"))
     far = found(with_positives, search_negatives,
                 "anchor_id: bigint, positive_id: bigint, positive_score: bigint, negative_id: bigint, negative_score: bigint")

@@ -102,6 +102,13 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch, spread):
     assert mine_hard_negatives(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_repeated_anchor_blocks_are_not_broadcast(spark):
+    table = spark.createDataFrame([(i, i % 2, [i, 1]) for i in range(40)], "vec_id long, label int, vector array<long>")
+    found = mine_hard_negatives(table, F.col("vec_id") % 5 == 0)
+    assert found.collect()
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quality_scores_on_held_out_texts(spark, sf_dir):
     docs, labels = (spark.read.parquet(f"{sf_dir}/../sf0.1/{name}.parquet") for name in ("documents", "labels"))
     scored = jobs.quality_scores(spark, f"{sf_dir}/../sf0.1")
