@@ -36,6 +36,12 @@ def test_lookup_uses_equi_joins(spark, sf_dir):
     assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
 
 
+def test_records_move_to_their_page_before_they_are_gathered(spark, sf_dir):
+    p = up_jobs.export_pages(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    _, between, below = p.split("ObjectHashAggregate")
+    assert "Exchange" not in between and "REPARTITION_BY_NUM" in below
+
+
 def test_paging_needs_no_window_or_shuffle(spark, sf_dir):
     from pagewright.operators import paging as pg
     p = plan(pg.paginate(pg.resolve_requests(read_table(spark, sf_dir, "submissions"))))
